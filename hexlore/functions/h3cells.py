@@ -1,383 +1,310 @@
-"""H3 cell ids as native Spark expressions.
+"""H3 cell ids for tables of points.
 
-``with_h3_index`` adds the id of the H3 cell holding each point, computed by
-the standard point-to-cell steps: nearest icosahedron face, gnomonic
-projection, rounding to the hexagon lattice, one aperture-7 step per level
-recording a digit, base-cell lookup and rotation into the base cell's frame.
+The point-to-cell steps are the standard ones: nearest icosahedron face,
+gnomonic projection, rounding to the hexagon lattice, one aperture-7 step per
+level recording a digit, base-cell lookup and rotation into the base cell's
+frame. They run as NumPy over whole Arrow batches inside an iterator pandas
+UDF, so Spark splits the work across tasks and no per-row Python runs.
 
-Every step is a built-in Spark function, so the work stays in the JVM under
-whole-stage code generation. The steps are staged as separate projections:
-each level reads the previous level's coordinates several times, and one
-nested expression would grow exponentially with the resolution.
+The validity test is a native Spark predicate, so a filter on it reaches the
+Parquet scan. Callers filter on :func:`valid_point` rather than on the cell
+id: a filter on the id would make Spark evaluate the UDF twice.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from hexlore.functions import h3grid as G
 
-_P = "__h3_"
-_TWO_PI = 2 * math.pi
-
-
-def _darr(values: Iterable[float]) -> Column:
-    return F.array(*[F.lit(float(v)) for v in values])
-
-
-def _iarr(values: Iterable[int]) -> Column:
-    return F.array(*[F.lit(int(v)) for v in values])
-
-
-def _at(arr: Column, idx: Column) -> Column:
-    """Zero-based element of a literal array."""
-    return F.element_at(arr, idx.cast("int") + 1)
-
-
-def _face_lat() -> Column:
-    return _darr(g[0] for g in G.FACE_CENTER_GEO)
-
-
-def _face_lng() -> Column:
-    return _darr(g[1] for g in G.FACE_CENTER_GEO)
-
-
-def _face_az() -> Column:
-    return _darr(G.FACE_AXIS_AZ)
-
+_FACE_LAT = np.array([g[0] for g in G.FACE_CENTER_GEO])
+_FACE_LNG = np.array([g[1] for g in G.FACE_CENTER_GEO])
+_FACE_XYZ = np.array([G.face_xyz(f) for f in range(20)])
+_FACE_AZ = np.array(G.FACE_AXIS_AZ)
+_TWO_PI = 2 * np.pi
 
 # (face, i, j, k) -> base cell * 16 + rotation * 2 + clockwise flag; -1 where unused.
-_LOOKUP_VALUES = [-1] * (20 * 27)
+_LOOKUP = np.full(20 * 27, -1, dtype=np.int64)
 for (_f, _i, _j, _k), (_bc, _rot, _cw) in G.TABLES.lookup.items():
-    _LOOKUP_VALUES[_f * 27 + _i * 9 + _j * 3 + _k] = _bc * 16 + _rot * 2 + int(_cw)
+    _LOOKUP[_f * 27 + _i * 9 + _j * 3 + _k] = _bc * 16 + _rot * 2 + int(_cw)
+_PENTAGON = np.array([b in G.TABLES.pentagons for b in range(122)])
 
 
-def _lookup() -> Column:
-    return _iarr(_LOOKUP_VALUES)
-
-
-def _pentagon() -> Column:
-    return F.array(*[F.lit(b in G.TABLES.pentagons) for b in range(122)])
-
-
-def _rotation_table() -> list[int]:
-    """Digit after n counter-clockwise turns, at index n * 8 + digit."""
-    out = []
+def _rotation_table() -> np.ndarray:
+    """Digit after n counter-clockwise turns, at [n, digit]; 7 stays 7."""
+    out = np.zeros((6, 8), dtype=np.int64)
     for n in range(6):
         for d in range(8):
             x = d
             if d < 7:
                 for _ in range(n):
                     x = G.ROTATE_CCW[x]
-            out.append(x)
+            out[n, d] = x
     return out
 
 
-_ROT_VALUES = _rotation_table()
+def _leading_turns() -> np.ndarray:
+    """Total ccw turns of a pentagon index, at [cw flag, base rotation, leading digit].
 
+    Turning a pentagon index skips the deleted k digit whenever the leading
+    digit lands on it, so the total turn depends only on the leading digit,
+    the base cell's rotation and whether the face is clockwise-offset.
+    """
+    out = np.zeros((2, 6, 7), dtype=np.int64)
+    for cw in (0, 1):
+        for rot in range(6):
+            for lead in range(7):
+                pre = (5 if cw else 1) if lead == G.K_DIGIT else 0
+                d = lead
+                for _ in range(pre):
+                    d = G.ROTATE_CCW[d]
+                total = pre
+                for _ in range(rot):
+                    d = G.ROTATE_CCW[d]
+                    total += 1
+                    if d == G.K_DIGIT:
+                        d = G.ROTATE_CCW[d]
+                        total += 1
+                out[cw, rot, lead] = total % 6
+    return out
 
-def _rot_n() -> Column:
-    return _iarr(_ROT_VALUES)
 
+_ROT = _rotation_table()
+_PENT_TURNS = _leading_turns()
 
-def _ccw() -> Column:
-    return _iarr(list(G.ROTATE_CCW) + [7])
 
+def _pos_angle(a: np.ndarray) -> np.ndarray:
+    a = np.where(a < 0, a + _TWO_PI, a)
+    return np.where(a >= _TWO_PI, a - _TWO_PI, a)
 
-def _cw() -> Column:
-    return _iarr(list(G.ROTATE_CW) + [7])
 
+def _check_res(res) -> None:
+    if not isinstance(res, (int, np.integer)) or isinstance(res, bool) or not 0 <= res <= G.MAX_RES:
+        raise ValueError(f"H3 resolution must be an integer in 0..15, got {res!r}")
 
-def _pos_angle(a: Column) -> Column:
-    t = F.when(a < 0, a + _TWO_PI).otherwise(a)
-    return F.when(a >= _TWO_PI, t - _TWO_PI).otherwise(t)
 
+def valid_mask(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """NumPy twin of :func:`valid_point`, NaN standing for NULL."""
+    with np.errstate(invalid="ignore"):
+        return np.isfinite(lat) & np.isfinite(lon) & (np.abs(lat) <= 90.0) & (np.abs(lon) <= 180.0)
+
+
+def geo_to_face_ijk(lat_deg: np.ndarray, lon_deg: np.ndarray, res: int):
+    """Nearest face and lattice coordinates (i, j, k) at ``res`` of valid points."""
+    lon_deg = np.where(lon_deg == -180.0, 180.0, lon_deg)  # one meridian, one spelling
+    la = lat_deg * G.DEG_TO_RAD
+    ln = lon_deg * G.DEG_TO_RAD
+    xyz = np.stack([np.cos(la) * np.cos(ln), np.cos(la) * np.sin(ln), np.sin(la)], axis=1)
+    d2 = ((xyz[:, None, :] - _FACE_XYZ[None, :, :]) ** 2).sum(axis=2)
+    face = np.argmin(d2, axis=1)
+    sqd = d2[np.arange(len(face)), face]
+    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
+    az = np.arctan2(np.cos(la) * np.sin(ln - flng),
+                    np.cos(flat) * np.sin(la) - np.sin(flat) * np.cos(la) * np.cos(ln - flng))
+    theta = _pos_angle(_FACE_AZ[face] - _pos_angle(az))
+    r = np.arccos(np.clip(1.0 - sqd / 2, -1.0, 1.0))
+    if res % 2 == 1:
+        theta = _pos_angle(theta - G.AP7_ROT_RADS)
+    rr = np.tan(r) / G.RES0_U_GNOMONIC
+    for _ in range(res):
+        rr = rr * G.SQRT7
+    small = r < G.EPSILON
+    hx = np.where(small, 0.0, rr * np.cos(theta))
+    hy = np.where(small, 0.0, rr * np.sin(theta))
+    i, j, k = _hex2d_to_ijk(hx, hy)
+    return face, i, j, k
+
+
+def _hex2d_to_ijk(hx: np.ndarray, hy: np.ndarray):
+    x2 = np.abs(hy) * G.RSIN60
+    x1 = np.abs(hx) + x2 / 2.0
+    m1 = np.floor(x1).astype(np.int64)
+    m2 = np.floor(x2).astype(np.int64)
+    r1 = x1 - m1
+    r2 = x2 - m2
+    lo = r1 < 0.5
+    third = lo & (r1 < 1.0 / 3.0)
+    mid = ~lo & (r1 < 2.0 / 3.0)
+    i = np.where(third, m1,
+        np.where(lo, np.where(((1.0 - r1) <= r2) & (r2 < 2.0 * r1), m1 + 1, m1),
+        np.where(mid, np.where(((2.0 * r1 - 1.0) < r2) & (r2 < (1.0 - r1)), m1, m1 + 1), m1 + 1)))
+    j = np.where(third, np.where(r2 < (1.0 + r1) / 2.0, m2, m2 + 1),
+        np.where(lo | mid, np.where(r2 < (1.0 - r1), m2, m2 + 1),
+                 np.where(r2 < r1 / 2.0, m2, m2 + 1)))
+    # fold across the axes for the other quadrants: x < 0 mirrors i, y < 0 mirrors j
+    i = np.where(hx < 0.0, j - i, i)
+    neg_y = hy < 0.0
+    i = np.where(neg_y, i - j, i)
+    j = np.where(neg_y, -j, j)
+    m = np.minimum(np.minimum(i, j), 0)
+    return i - m, j - m, -m
+
+
+def face_ijk_to_cell(face: np.ndarray, i: np.ndarray, j: np.ndarray, k: np.ndarray, res: int) -> np.ndarray:
+    """Packed 64-bit H3 ids of lattice points; -1 where no base cell matches."""
+    n = len(face)
+    digits = np.full((n, G.MAX_RES), 7, dtype=np.int64)
+    for r in range(res - 1, -1, -1):
+        a, b = i - k, j - k
+        if (r + 1) % 2 == 1:
+            pi = np.floor(((a * 3 - b) * 2 + 7) / 14.0).astype(np.int64)
+            pj = np.floor(((a + b * 2) * 2 + 7) / 14.0).astype(np.int64)
+        else:
+            pi = np.floor(((a * 2 + b) * 2 + 7) / 14.0).astype(np.int64)
+            pj = np.floor(((b * 3 - a) * 2 + 7) / 14.0).astype(np.int64)
+        m = np.minimum(np.minimum(pi, pj), 0)
+        qi, qj, qk = pi - m, pj - m, -m
+        if (r + 1) % 2 == 1:
+            ci, cj, ck = qi * 3 + qj, qj * 3 + qk, qi + qk * 3
+        else:
+            ci, cj, ck = qi * 3 + qk, qi + qj * 3, qj + qk * 3
+        ei, ej, ek = i - ci, j - cj, k - ck
+        m = np.minimum(np.minimum(ei, ej), ek)
+        digits[:, r] = (ei - m) * 4 + (ej - m) * 2 + (ek - m)
+        i, j, k = qi, qj, qk
+    in_range = (i <= 2) & (j <= 2) & (k <= 2) & (i >= 0) & (j >= 0) & (k >= 0)
+    key = np.where(in_range, face * 27 + i * 9 + j * 3 + k, 0)
+    code = np.where(in_range, _LOOKUP[key], -1)
+    bc = np.where(code >= 0, code >> 4, 0)
+    rot = (code >> 1) % 8
+    cw = code % 2
+    lead = np.zeros(n, dtype=np.int64)
+    for r in range(res - 1, -1, -1):
+        d = digits[:, r]
+        lead = np.where(d != 0, d, lead)
+    turns = np.where(_PENTAGON[bc], _PENT_TURNS[cw, np.minimum(rot, 5), lead], rot)
+    turns = np.where(code >= 0, turns, 0)
+    digits = _ROT[turns[:, None], digits]
+    h = (np.int64(1) << 59) + (np.int64(res) << 52) + (bc << 45)
+    for r in range(G.MAX_RES):
+        h = h + (digits[:, r] << (3 * (G.MAX_RES - 1 - r)))
+    return np.where(code >= 0, h, -1)
+
+
+def cells_of_points(lat: np.ndarray, lon: np.ndarray, res: int) -> np.ndarray:
+    """Packed H3 ids of points in degrees; -1 for invalid points."""
+    _check_res(res)
+    lat = np.asarray(lat, dtype=np.float64)
+    lon = np.asarray(lon, dtype=np.float64)
+    ok = valid_mask(lat, lon)
+    out = np.full(len(lat), -1, dtype=np.int64)
+    if ok.any():
+        face, i, j, k = geo_to_face_ijk(lat[ok], lon[ok], res)
+        out[ok] = face_ijk_to_cell(face, i, j, k, res)
+    return out
 
-def _res_is(res, r: int) -> Column:
-    return F.lit(r) < res if isinstance(res, Column) else F.lit(r < res)
 
+def face_ijk_to_geo(face: np.ndarray, i: np.ndarray, j: np.ndarray, k: np.ndarray, res: int):
+    """Latitude and longitude in degrees of lattice points of a face at ``res``."""
+    a, b = i - k, j - k
+    x = a - b * 0.5
+    y = b * G.SQRT3_2
+    r = np.sqrt(x * x + y * y)
+    for _ in range(res):
+        r = r / G.SQRT7
+    r = np.arctan(r * G.RES0_U_GNOMONIC)
+    theta = np.arctan2(y, x)
+    if res % 2 == 1:
+        theta = _pos_angle(theta + G.AP7_ROT_RADS)
+    az = _pos_angle(_FACE_AZ[face] - theta)
+    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
+    sinlat = np.sin(flat) * np.cos(r) + np.cos(flat) * np.sin(r) * np.cos(az)
+    lat = np.arcsin(np.clip(sinlat, -1.0, 1.0))
+    sinlng = np.sin(az) * np.sin(r) / np.cos(lat)
+    coslng = (np.cos(r) - np.sin(flat) * np.sin(lat)) / np.cos(flat) / np.cos(lat)
+    lng = flng + np.arctan2(sinlng, coslng)
+    lng = np.arctan2(np.sin(lng), np.cos(lng))
+    return np.degrees(lat), np.degrees(lng)
+
+
+# the six unit steps of the hexagon lattice, as (i, j, k)
+UNIT_STEPS = ((0, 0, 1), (0, 1, 0), (0, 1, 1), (1, 0, 0), (1, 0, 1), (1, 1, 0))
 
-def _scale(r: Column, res) -> Column:
-    """Multiply by sqrt(7) once per level, rounding as repeated multiplication does."""
-    def chain(n: int) -> Column:
-        out = r
-        for _ in range(n):
-            out = out * F.lit(G.SQRT7)
-        return out
-    if isinstance(res, Column):
-        expr = chain(0)
-        for n in range(1, G.MAX_RES + 1):
-            expr = F.when(res == n, chain(n)).otherwise(expr)
-        return expr
-    return chain(res)
 
+def neighbour_cells_of_points(lat: np.ndarray, lon: np.ndarray, res: int) -> np.ndarray:
+    """Ids of the six cells around the cell of each point, shape (n, 6).
 
-def _class3(res) -> Column:
-    return (res % 2 == 1) if isinstance(res, Column) else F.lit(res % 2 == 1)
+    Each neighbour is the cell holding the centre of the adjacent lattice
+    point on the point's face; near a pentagon two steps can land in one
+    cell, so callers deduplicate.
+    """
+    face, i, j, k = geo_to_face_ijk(np.asarray(lat, float), np.asarray(lon, float), res)
+    out = np.empty((len(face), 6), dtype=np.int64)
+    for s, (di, dj, dk) in enumerate(UNIT_STEPS):
+        ni, nj, nk = i + di, j + dj, k + dk
+        m = np.minimum(np.minimum(ni, nj), nk)
+        glat, glng = face_ijk_to_geo(face, ni - m, nj - m, nk - m, res)
+        out[:, s] = cells_of_points(glat, glng, res)
+    return out
 
 
-def _round7(n: Column) -> Column:
-    """lround(n / 7) for an integer n; n / 7 is never halfway between integers."""
-    return F.floor((n * 2 + 7) / F.lit(14.0)).cast("long")
+def _cell_udf(res: int):
+    @pandas_udf("long")
+    def cell_ids(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for lat, lon in batches:
+            ids = cells_of_points(lat.to_numpy(dtype=float, na_value=np.nan),
+                                  lon.to_numpy(dtype=float, na_value=np.nan), res)
+            yield pd.Series(ids).astype("Int64").mask(ids < 0)
+    return cell_ids
 
 
-def _norm3(i: Column, j: Column, k: Column):
-    m = F.least(i, j, k)
-    return i - m, j - m, k - m
+def _neighbours_udf(res: int):
+    @pandas_udf("array<long>")
+    def neighbour_ids(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+        for lat, lon in batches:
+            ids = neighbour_cells_of_points(lat.to_numpy(dtype=float, na_value=np.nan),
+                                            lon.to_numpy(dtype=float, na_value=np.nan), res)
+            yield pd.Series([sorted({int(x) for x in row if x >= 0}) for row in ids])
+    return neighbour_ids
 
 
 def valid_point(lat: Column, lon: Column) -> Column:
     """True for finite coordinates with latitude in [-90, 90] and longitude in [-180, 180]."""
-    return (
+    return F.coalesce(
         lat.isNotNull() & lon.isNotNull()
         & ~F.isnan(lat) & ~F.isnan(lon)
         & (lat >= -90.0) & (lat <= 90.0)
-        & (lon >= -180.0) & (lon <= 180.0)
+        & (lon >= -180.0) & (lon <= 180.0),
+        F.lit(False),
     )
 
 
-def _leading_turns() -> list[int]:
-    """Total ccw turns of a pentagon index, at index cw_flag * 84 + rot * 14 + ... .
+def cell_id_to_string(cell: Column) -> Column:
+    """15 lower-case hex digits of a packed id."""
+    return F.lower(F.hex(cell))
 
-    Turning a pentagon index skips the deleted k digit whenever the leading
-    digit lands on it, so the total turn depends only on the leading digit,
-    the base cell's rotation and whether the face is clockwise-offset. Laid
-    out at index (cw * 6 + rot) * 7 + lead.
-    """
-    out = []
-    for cw in (0, 1):
-        for rot in range(6):
-            for lead in range(7):
-                pre = 0
-                if lead == G.K_DIGIT:
-                    pre = 5 if cw else 1
-                d = lead
-                for _ in range(pre):
-                    d = G.ROTATE_CCW[d]
-                total = pre
-                for _ in range(rot):
-                    d = G.ROTATE_CCW[d]
-                    total += 1
-                    if d == G.K_DIGIT:
-                        d = G.ROTATE_CCW[d]
-                        total += 1
-                out.append(total % 6)
-    return out
 
+def cell_string_to_id(cell: Column) -> Column:
+    return F.conv(cell, 16, 10).cast("long")
 
-_PENT_TURNS = _leading_turns()
 
+def h3_cell(lat: Column, lon: Column, res: int = 8) -> Column:
+    """The H3 cell of resolution ``res`` holding (lat, lon) in degrees, as text.
 
-def _pent_turns() -> Column:
-    return _iarr(_PENT_TURNS)
-
-
-def _face_ijk_stages(df: DataFrame, lat: Column, lon: Column, res) -> DataFrame:
-    """Adds the nearest face and the lattice coordinates at ``res``."""
-    ok = F.coalesce(valid_point(lat, lon), F.lit(False))
-    # 180 and -180 are one meridian; use one spelling so both give one cell.
-    lon_n = F.when(lon == -180.0, F.lit(180.0)).otherwise(lon)
-    df = df.withColumns({
-        _P + "ok": ok,
-        _P + "lat": F.when(ok, lat).otherwise(0.0) * G.DEG_TO_RAD,
-        _P + "lng": F.when(ok, lon_n).otherwise(0.0) * G.DEG_TO_RAD,
-    })
-    la, ln = F.col(_P + "lat"), F.col(_P + "lng")
-    df = df.withColumns({_P + "x": F.cos(la) * F.cos(ln), _P + "y": F.cos(la) * F.sin(ln), _P + "z": F.sin(la)})
-    x, y, z = F.col(_P + "x"), F.col(_P + "y"), F.col(_P + "z")
-    cands = []
-    for f in range(20):
-        fx, fy, fz = G.face_xyz(f)
-        sqd = (x - fx) * (x - fx) + (y - fy) * (y - fy) + (z - fz) * (z - fz)
-        cands.append(F.struct(sqd.alias("d"), F.lit(f).alias("f")))
-    df = df.withColumn(_P + "best", F.least(*cands))
-    df = df.withColumns({_P + "face": F.col(_P + "best.f"), _P + "sqd": F.col(_P + "best.d")})
-    face = F.col(_P + "face")
-    flat, flng = _at(_face_lat(), face), _at(_face_lng(), face)
-    az = F.atan2(
-        F.cos(la) * F.sin(ln - flng),
-        F.cos(flat) * F.sin(la) - F.sin(flat) * F.cos(la) * F.cos(ln - flng),
-    )
-    theta = _pos_angle(_at(_face_az(), face) - _pos_angle(az))
-    df = df.withColumns({_P + "r": F.acos(F.lit(1.0) - F.col(_P + "sqd") / 2), _P + "t0": theta})
-    t0 = F.col(_P + "t0")
-    df = df.withColumns({
-        _P + "theta": F.when(_class3(res), _pos_angle(t0 - G.AP7_ROT_RADS)).otherwise(t0),
-        _P + "rr": _scale(F.tan(F.col(_P + "r")) / F.lit(G.RES0_U_GNOMONIC), res),
-    })
-    small = F.col(_P + "r") < G.EPSILON
-    rr, th = F.col(_P + "rr"), F.col(_P + "theta")
-    df = df.withColumns({
-        _P + "hx": F.when(small, 0.0).otherwise(rr * F.cos(th)),
-        _P + "hy": F.when(small, 0.0).otherwise(rr * F.sin(th)),
-    })
-    return _hex2d_to_ijk(df)
-
-
-def _hex2d_to_ijk(df: DataFrame) -> DataFrame:
-    hx, hy = F.col(_P + "hx"), F.col(_P + "hy")
-    x2 = F.abs(hy) * G.RSIN60
-    df = df.withColumns({_P + "x1": F.abs(hx) + x2 / 2.0, _P + "x2": x2})
-    x1, x2 = F.col(_P + "x1"), F.col(_P + "x2")
-    df = df.withColumns({_P + "m1": F.floor(x1).cast("long"), _P + "m2": F.floor(x2).cast("long")})
-    m1, m2 = F.col(_P + "m1"), F.col(_P + "m2")
-    df = df.withColumns({_P + "r1": x1 - m1, _P + "r2": x2 - m2})
-    r1, r2 = F.col(_P + "r1"), F.col(_P + "r2")
-    i = (
-        F.when((r1 < 0.5) & (r1 < 1.0 / 3.0), m1)
-        .when(r1 < 0.5, F.when(((1.0 - r1) <= r2) & (r2 < 2.0 * r1), m1 + 1).otherwise(m1))
-        .when(r1 < 2.0 / 3.0, F.when(((2.0 * r1 - 1.0) < r2) & (r2 < (1.0 - r1)), m1).otherwise(m1 + 1))
-        .otherwise(m1 + 1)
-    )
-    j = (
-        F.when((r1 < 0.5) & (r1 < 1.0 / 3.0), F.when(r2 < (1.0 + r1) / 2.0, m2).otherwise(m2 + 1))
-        .when(r1 < 2.0 / 3.0, F.when(r2 < (1.0 - r1), m2).otherwise(m2 + 1))
-        .otherwise(F.when(r2 < r1 / 2.0, m2).otherwise(m2 + 1))
-    )
-    df = df.withColumns({_P + "i0": i, _P + "j0": j})
-    i, j = F.col(_P + "i0"), F.col(_P + "j0")
-    # fold across the axes for the other quadrants: x < 0 mirrors i, y < 0 mirrors j
-    i1 = F.when(hx < 0.0, j - i).otherwise(i)
-    df = df.withColumns({_P + "i1": i1})
-    i1 = F.col(_P + "i1")
-    df = df.withColumns({_P + "i2": F.when(hy < 0.0, i1 - j).otherwise(i1),
-                         _P + "j2": F.when(hy < 0.0, -j).otherwise(j)})
-    i2, j2 = F.col(_P + "i2"), F.col(_P + "j2")
-    m = F.least(i2, j2, F.lit(0).cast("long"))
-    return df.withColumns({_P + "i": i2 - m, _P + "j": j2 - m, _P + "k": -m})
-
-
-def _digits_and_base(df: DataFrame, res) -> DataFrame:
-    """Walks up from ``res`` to resolution 0, then finds and orients the base cell."""
-    top = G.MAX_RES if isinstance(res, Column) else res
-    for r in range(G.MAX_RES, top, -1):
-        df = df.withColumn(_P + f"d{r}", F.lit(7))
-    for r in range(top - 1, -1, -1):
-        active = _res_is(res, r)
-        i, j, k = F.col(_P + "i"), F.col(_P + "j"), F.col(_P + "k")
-        a, b = i - k, j - k
-        c3 = (r + 1) % 2 == 1
-        pi = _round7(a * 3 - b) if c3 else _round7(a * 2 + b)
-        pj = _round7(a + b * 2) if c3 else _round7(b * 3 - a)
-        df = df.withColumns({_P + "pi": pi, _P + "pj": pj})
-        pi, pj = F.col(_P + "pi"), F.col(_P + "pj")
-        m = F.least(pi, pj, F.lit(0).cast("long"))
-        df = df.withColumns({_P + "qi": pi - m, _P + "qj": pj - m, _P + "qk": -m})
-        qi, qj, qk = F.col(_P + "qi"), F.col(_P + "qj"), F.col(_P + "qk")
-        if c3:
-            ci, cj, ck = qi * 3 + qj, qj * 3 + qk, qi + qk * 3
-        else:
-            ci, cj, ck = qi * 3 + qk, qi + qj * 3, qj + qk * 3
-        df = df.withColumns({_P + "ei": i - ci, _P + "ej": j - cj, _P + "ek": k - ck})
-        ei, ej, ek = F.col(_P + "ei"), F.col(_P + "ej"), F.col(_P + "ek")
-        m = F.least(ei, ej, ek)
-        digit = ((ei - m) * 4 + (ej - m) * 2 + (ek - m)).cast("int")
-        df = df.withColumns({
-            _P + f"d{r + 1}": F.when(active, digit).otherwise(F.lit(7)),
-            _P + "i": F.when(active, qi).otherwise(i),
-            _P + "j": F.when(active, qj).otherwise(j),
-            _P + "k": F.when(active, qk).otherwise(k),
-        })
-    i, j, k = F.col(_P + "i"), F.col(_P + "j"), F.col(_P + "k")
-    in_range = (i <= 2) & (j <= 2) & (k <= 2)
-    key = F.col(_P + "face") * 27 + i * 9 + j * 3 + k
-    df = df.withColumn(_P + "code", F.when(in_range, _at(_lookup(), key)).otherwise(F.lit(-1)))
-    code = F.col(_P + "code")
-    df = df.withColumns({
-        _P + "bc": F.when(code >= 0, F.shiftright(code, 4)),
-        _P + "rot": F.shiftright(code, 1) % 8,
-        _P + "cw": code % 2,
-        _P + "lead": _leading(res),
-    })
-    pent = F.coalesce(_at(_pentagon(), F.coalesce(F.col(_P + "bc"), F.lit(0))), F.lit(False))
-    pent_turns = _at(_pent_turns(), (F.col(_P + "cw") * 6 + F.col(_P + "rot")) * 7 + F.col(_P + "lead"))
-    df = df.withColumn(_P + "turns", F.when(pent, pent_turns).otherwise(F.col(_P + "rot")))
-    turns = F.col(_P + "turns")
-    return df.withColumns({
-        _P + f"d{r}": _at(_rot_n(), turns * 8 + F.col(_P + f"d{r}")) for r in range(1, G.MAX_RES + 1)
-    })
-
-
-def _digit_cols():
-    return [F.col(_P + f"d{r}") for r in range(1, G.MAX_RES + 1)]
-
-
-def _leading(res) -> Column:
-    parts = [F.when((d != 0) & _res_is(res, r - 1), d) for r, d in enumerate(_digit_cols(), start=1)]
-    return F.coalesce(*parts, F.lit(0))
-
-
-def _pack(res) -> Column:
-    resc = res if isinstance(res, Column) else F.lit(res)
-    h = F.shiftleft(F.lit(1).cast("long"), 59) + F.shiftleft(resc.cast("long"), 52) + F.shiftleft(
-        F.col(_P + "bc").cast("long"), 45)
-    for r, d in enumerate(_digit_cols(), start=1):
-        h = h + F.shiftleft(d.cast("long"), 3 * (G.MAX_RES - r))
-    return F.lower(F.hex(h))
-
+    NULL for points that are not valid (see :func:`valid_point`). Longitudes
+    180 and -180 give one cell.
+    """
+    _check_res(res)
+    lat, lon = lat.cast("double"), lon.cast("double")
+    return F.when(valid_point(lat, lon), cell_id_to_string(_cell_udf(res)(lat, lon)))
 
-def _check_res(res) -> None:
-    if isinstance(res, Column):
-        return
-    if not isinstance(res, int) or isinstance(res, bool) or not 0 <= res <= G.MAX_RES:
-        raise ValueError(f"H3 resolution must be an integer in 0..15, got {res!r}")
 
+def h3_neighbours(lat: Column, lon: Column, res: int = 8) -> Column:
+    """Ids, as text, of the cells adjacent to the cell holding a valid point."""
+    _check_res(res)
+    lat, lon = lat.cast("double"), lon.cast("double")
+    return F.transform(_neighbours_udf(res)(lat, lon), cell_id_to_string)
 
-def with_h3_index(df: DataFrame, lat: str | Column, lon: str | Column, res: int | Column = 8,
-                  out: str = "h3_index", keep_face_ijk: bool = False) -> DataFrame:
-    """Adds ``out``: the H3 cell of resolution ``res`` holding (lat, lon) in degrees.
 
-    The id is 15 lower-case hex digits, NULL when the point is not valid
-    (NULL, NaN or infinite, or outside [-90, 90] x [-180, 180]). ``res`` is an
-    int or an integer column. With ``keep_face_ijk`` the face and lattice
-    coordinates at ``res`` are kept as ``<out>_face``, ``_i``, ``_j``, ``_k``.
-    """
-    _check_res(res)
+def with_h3_index(df: DataFrame, lat: str | Column, lon: str | Column, res: int = 8,
+                  out: str = "h3_index") -> DataFrame:
+    """Adds ``out``: the H3 cell of resolution ``res`` holding each row's point."""
     latc = F.col(lat) if isinstance(lat, str) else lat
     lonc = F.col(lon) if isinstance(lon, str) else lon
-    cols = [c for c in df.columns if c != out]
-    staged = _face_ijk_stages(df, latc.cast("double"), lonc.cast("double"), res)
-    extra = []
-    if keep_face_ijk:
-        ok = F.col(_P + "ok")
-        staged = staged.withColumns({
-            out + "_face": F.when(ok, F.col(_P + "face")),
-            out + "_i": F.when(ok, F.col(_P + "i")),
-            out + "_j": F.when(ok, F.col(_P + "j")),
-            out + "_k": F.when(ok, F.col(_P + "k")),
-        })
-        extra = [out + "_face", out + "_i", out + "_j", out + "_k"]
-    staged = _digits_and_base(staged, res)
-    cell = F.when(F.col(_P + "ok") & F.col(_P + "bc").isNotNull(), _pack(res))
-    return staged.select(*[F.col(c) for c in cols + extra], cell.alias(out))
-
-
-def face_ijk_to_geo(face: Column, i: Column, j: Column, k: Column, res: int) -> tuple[Column, Column]:
-    """Latitude and longitude in degrees of a lattice point of a face at ``res``."""
-    a, b = i - k, j - k
-    x = a - b * 0.5
-    y = b * G.SQRT3_2
-    r = F.sqrt(x * x + y * y)
-    for _ in range(res):
-        r = r / G.SQRT7
-    r = F.atan(r * G.RES0_U_GNOMONIC)
-    theta = F.atan2(y, x)
-    if res % 2 == 1:
-        theta = _pos_angle(theta + G.AP7_ROT_RADS)
-    az = _pos_angle(_at(_face_az(), face) - theta)
-    flat, flng = _at(_face_lat(), face), _at(_face_lng(), face)
-    sinlat = F.sin(flat) * F.cos(r) + F.cos(flat) * F.sin(r) * F.cos(az)
-    lat = F.asin(F.least(F.greatest(sinlat, F.lit(-1.0)), F.lit(1.0)))
-    sinlng = F.sin(az) * F.sin(r) / F.cos(lat)
-    coslng = (F.cos(r) - F.sin(flat) * F.sin(lat)) / F.cos(flat) / F.cos(lat)
-    lng = flng + F.atan2(sinlng, coslng)
-    lng = F.atan2(F.sin(lng), F.cos(lng))
-    return F.degrees(lat), F.degrees(lng)
-
-
-# the six unit steps of the lattice, as (i, j, k)
-UNIT_STEPS = ((0, 0, 1), (0, 1, 0), (0, 1, 1), (1, 0, 0), (1, 0, 1), (1, 1, 0))
+    return df.withColumn(out, h3_cell(latc, lonc, res))
