@@ -82,7 +82,6 @@ def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *,
     """
     if k is not None and k < 0:
         raise ValueError("k must not be negative")
-    spark = queries.sparkSession
     q = queries.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qv"))
     s = stored.select(F.col(sid).alias("_sid"), F.col(svec).alias("_sv"))
     bq = _blocks(q.count(), q_block)
@@ -118,7 +117,6 @@ def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *,
             "_local": np.tile(np.arange(1, take + 1, dtype=np.int32), len(qpdf)),
         })
 
-    del spark
     return (qr.groupBy("_qb", "_sb").cogroup(sr.groupBy("_qb", "_sb"))
             .applyInPandas(score, schema)), bk
 
@@ -165,3 +163,48 @@ def render_context(questions: DataFrame, hits: DataFrame, *, qid: str, question:
     return (questions.select(qid, question).join(lines, qid, "left")
             .select(qid, F.concat(F.lit("User prompt: "), F.coalesce(F.col(question), F.lit("")),
                                   F.lit("\n\n"), body).alias("context")))
+
+
+def nearest_with_own_rank(queries: DataFrame, stored: DataFrame, *, qid: str, qvec: str, sid: str, svec: str,
+                          q_block: int = 2048, s_block: int = 8192) -> DataFrame:
+    """For queries that are themselves stored rows (``qid`` values among ``sid``): the rank of
+    the query's own row, its distance, and the rank-1 row.
+
+    The own distance is computed first by a key join; each block then counts
+    the rows ranked ahead of it, so no block needs the others.
+    """
+    own = queries.join(stored.select(F.col(sid).alias(qid), F.col(svec).alias("_own_v")), qid)
+    own = own.withColumn("own_distance", cosine_distance(F.col(qvec), F.col("_own_v"))) \
+             .withColumn("_own_ord", order_key_col(F.col("own_distance")))
+    q = own.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qv"), "_own_ord", "own_distance")
+    s = stored.select(F.col(sid).alias("_sid"), F.col(svec).alias("_sv"))
+    bq = _blocks(q.count(), q_block)
+    bk = _blocks(s.count(), s_block)
+    qr = _replicate(q, "_qb", "_sb", "_qid", bq, bk)
+    sr = _replicate(s, "_sb", "_qb", "_sid", bk, bq)
+    types = {f.name: f.dataType for f in q.schema.fields + s.schema.fields}
+    schema = T.StructType([
+        T.StructField(qid, types["_qid"]), T.StructField("_ahead", T.LongType()),
+        T.StructField("_best", types["_sid"]), T.StructField("_best_ord", T.LongType()),
+    ])
+
+    def score(qpdf: pd.DataFrame, spdf: pd.DataFrame) -> pd.DataFrame:
+        if len(qpdf) == 0 or len(spdf) == 0:
+            return pd.DataFrame({c: [] for c in schema.names})
+        spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
+        qm = _matrix(qpdf["_qv"], None)
+        sm = _matrix(spdf["_sv"], qm.shape[1])
+        g = order_key(distances(qm, sm))
+        own_ord = qpdf["_own_ord"].to_numpy().astype(np.int64)[:, None]
+        sids = spdf["_sid"].to_numpy()
+        qids = qpdf["_qid"].to_numpy()
+        ahead = (g < own_ord) | ((g == own_ord) & (sids[None, :] < qids[:, None]))
+        best = np.argsort(g, axis=1, kind="stable")[:, 0]
+        return pd.DataFrame({qid: qids, "_ahead": ahead.sum(axis=1).astype(np.int64),
+                             "_best": sids[best], "_best_ord": g[np.arange(len(qids)), best]})
+
+    per_block = qr.groupBy("_qb", "_sb").cogroup(sr.groupBy("_qb", "_sb")).applyInPandas(score, schema)
+    merged = per_block.groupBy(qid).agg(
+        (F.sum("_ahead") + 1).cast("int").alias("own_rank"),
+        F.min_by("_best", F.struct("_best_ord", "_best")).alias("best_" + sid))
+    return merged.join(own.select(qid, "own_distance"), qid)
