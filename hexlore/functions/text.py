@@ -35,8 +35,19 @@ def attribute_columns(schema: T.StructType, excluded=EXCLUDED) -> list[str]:
     return [f.name for f in schema.fields if f.name not in excluded]
 
 
-def render_value(col: Column, dtype: T.DataType) -> Column:
+def utc_wall_clock(ts: Column, session_tz: str) -> Column:
+    """A timestamp as its UTC wall-clock time (``timestamp_ntz``), whatever the session time zone."""
+    return F.convert_timezone(F.lit(session_tz), F.lit("UTC"), ts.cast("timestamp_ntz"))
+
+
+def session_time_zone(df: DataFrame) -> str:
+    return df.sparkSession.conf.get("spark.sql.session.timeZone")
+
+
+def render_value(col: Column, dtype: T.DataType, session_tz: str = "UTC") -> Column:
     """One attribute as text, or an array of texts for arrays; NULL stays NULL."""
+    if isinstance(dtype, T.TimestampType):
+        return utc_wall_clock(col, session_tz).cast("string")
     if isinstance(dtype, (T.StructType, T.MapType)):
         return F.to_json(col)
     if isinstance(dtype, T.ArrayType):
@@ -52,7 +63,8 @@ def join_attributes(df: DataFrame, columns: list[str] | None = None, sep: str =
     """Non-NULL attribute values joined by ``sep``; empty text when there are none."""
     names = columns if columns is not None else attribute_columns(df.schema)
     types = {f.name: f.dataType for f in df.schema.fields}
-    parts = [render_value(F.col(n), types[n]) for n in names]
+    tz = session_time_zone(df)
+    parts = [render_value(F.col(n), types[n], tz) for n in names]
     if not parts:
         return F.lit("")
     return F.concat_ws(sep, *parts)

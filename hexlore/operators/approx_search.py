@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hexlore.operators.search import _blocks, _matrix, _replicate, distances, order_key
+from hexlore.operators.search import _blocks, _matrix, _replicate, distances, empty_frame, order_key
 
 
 def approx_nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, qvec: str, sid: str,
@@ -35,7 +35,7 @@ def approx_nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, q
 
     def score(qpdf: pd.DataFrame, spdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(spdf) == 0 or k == 0:
-            return pd.DataFrame({c: [] for c in schema.names})
+            return empty_frame(schema)
         spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
         qm = _matrix(qpdf["_qv"], None)
         sm = _matrix(spdf["_sv"], qm.shape[1])

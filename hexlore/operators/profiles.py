@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexlore.functions.h3cells import cells_of_points, h3_neighbours
+from hexlore.functions.text import session_time_zone, utc_wall_clock
 from hexlore.sources.feeds import point_columns
 
 RATED = ("well-lit", "unlit", "partly-lit")
@@ -149,12 +150,15 @@ def lighting_mix(silver: DataFrame) -> DataFrame:
 
 
 def daily_counts(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("h3_index", F.to_date("captured_at").alias("day")).agg(
+    day = F.to_date(utc_wall_clock(F.col("captured_at"), session_time_zone(silver)))
+    return silver.groupBy("h3_index", day.alias("day")).agg(
         _n().alias("rows"), F.count_distinct("device_id").alias("devices"))
 
 
 def weekly_safety(silver: DataFrame) -> DataFrame:
-    week = F.to_date(F.date_trunc("week", "captured_at")).alias("week")
+    day = F.to_date(utc_wall_clock(F.col("captured_at"), session_time_zone(silver)))
+    # dayofweek counts Sunday as 1, so (dayofweek + 5) mod 7 is the number of days since Monday.
+    week = F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7))).alias("week")
     return silver.groupBy("h3_index", week).agg(
         _n().alias("rows"), F.count("safety_score").alias("scored_rows"),
         F.avg(F.col("safety_score").cast("double")).alias("avg_safety"))

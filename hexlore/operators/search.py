@@ -49,10 +49,10 @@ def distances(q: np.ndarray, s: np.ndarray) -> np.ndarray:
 
 def order_key(d: np.ndarray) -> np.ndarray:
     """Distances on the tie grid, NULL last."""
-    with np.errstate(invalid="ignore"):
-        g = np.floor(d / TIE + 0.5)
-    g = np.where(np.isnan(g), float(_NULL_ORDER), g)
-    return g.astype(np.int64) if g.size else g.astype(np.int64)
+    out = np.full(d.shape, _NULL_ORDER, dtype=np.int64)
+    known = ~np.isnan(d)
+    out[known] = np.floor(d[known] / TIE + 0.5).astype(np.int64)
+    return out
 
 
 def order_key_col(d: Column) -> Column:
@@ -60,6 +60,15 @@ def order_key_col(d: Column) -> Column:
     return F.coalesce(F.floor(d / F.lit(TIE) + F.lit(0.5)).cast("long"), F.lit(int(_NULL_ORDER)))
 
 
+_PANDAS_TYPES = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64"}
+
+
+def empty_frame(schema: T.StructType) -> pd.DataFrame:
+    """A frame with no rows and the column types of ``schema``."""
+    return pd.DataFrame({f.name: pd.Series([], dtype=_PANDAS_TYPES.get(type(f.dataType), "object"))
+                         for f in schema.fields})
+
+
 def _blocks(n: int, size: int) -> int:
     return max(1, math.ceil(n / size))
 
@@ -98,7 +107,7 @@ def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *,
 
     def score(qpdf: pd.DataFrame, spdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(spdf) == 0 or limit == 0:
-            return pd.DataFrame({c: [] for c in schema.names})
+            return empty_frame(schema)
         spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
         qm = _matrix(qpdf["_qv"], dim)
         sm = _matrix(spdf["_sv"], qm.shape[1])
@@ -190,7 +199,7 @@ def nearest_with_own_rank(queries: DataFrame, stored: DataFrame, *, qid: str, qv
 
     def score(qpdf: pd.DataFrame, spdf: pd.DataFrame) -> pd.DataFrame:
         if len(qpdf) == 0 or len(spdf) == 0:
-            return pd.DataFrame({c: [] for c in schema.names})
+            return empty_frame(schema)
         spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
         qm = _matrix(qpdf["_qv"], None)
         sm = _matrix(spdf["_sv"], qm.shape[1])
