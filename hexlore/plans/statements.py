@@ -33,14 +33,12 @@ LATEST_OBSERVATION_VERSIONS = """
 SELECT DISTINCT ON (obs_id) * FROM observations ORDER BY obs_id, ingested_at DESC
 """
 
-SILVER_ROWS_BY_HIGHWAY_ROWS = f"""
-SELECT highway, count(*) AS rows FROM observations WHERE {VALID_POINT} GROUP BY highway
-"""
-
 DISTINCT_QUESTION_TEXTS = r"""
 WITH n AS (
   SELECT query_id, asked_at,
-         trim(regexp_replace(lower(query_text), '[\s   -     　\u0085\x1c-\x1f]+', ' ', 'g')) AS t
+         trim(regexp_replace(lower(query_text),
+              '[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+',
+              ' ', 'g')) AS t
   FROM questions)
 SELECT t AS normalized_text, count(*) AS questions, min(query_id) AS first_query_id, min(asked_at) AS first_asked_at
 FROM n WHERE t IS NOT NULL AND t <> '' GROUP BY t
@@ -48,6 +46,7 @@ FROM n WHERE t IS NOT NULL AND t <> '' GROUP BY t
 
 ORACLES = {
     "bronze_row_counts": BRONZE_ROW_COUNTS,
+    "distinct_question_texts": DISTINCT_QUESTION_TEXTS,
     "ingest_lag_by_batch": INGEST_LAG_BY_BATCH,
     "duplicate_observations": DUPLICATE_OBSERVATIONS,
     "latest_observation_versions": LATEST_OBSERVATION_VERSIONS,
