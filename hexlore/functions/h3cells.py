@@ -265,14 +265,15 @@ def _neighbours_udf(res: int):
 
 
 def valid_point(lat: Column, lon: Column) -> Column:
-    """True for finite coordinates with latitude in [-90, 90] and longitude in [-180, 180]."""
-    return F.coalesce(
-        lat.isNotNull() & lon.isNotNull()
-        & ~F.isnan(lat) & ~F.isnan(lon)
-        & (lat >= -90.0) & (lat <= 90.0)
-        & (lon >= -180.0) & (lon <= 180.0),
-        F.lit(False),
-    )
+    """True for finite coordinates with latitude in [-90, 90] and longitude in [-180, 180].
+
+    Written as a plain conjunction so that Spark can push the NULL checks and
+    range bounds to the Parquet scan. It is never NULL: a NULL coordinate makes
+    its ``isNotNull`` term false, and false AND NULL is false.
+    """
+    return (lat.isNotNull() & lon.isNotNull()
+            & (lat >= -90.0) & (lat <= 90.0) & (lon >= -180.0) & (lon <= 180.0)
+            & ~F.isnan(lat) & ~F.isnan(lon))
 
 
 def cell_id_to_string(cell: Column) -> Column:
