@@ -29,12 +29,16 @@ _NULL_ORDER = np.iinfo(np.int64).max
 
 
 def _matrix(series: pd.Series, dim: int | None) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, dim or 0))
-    lengths = {len(v) if v is not None else -1 for v in series}
-    if len(lengths) != 1 or (dim is not None and lengths != {dim}) or -1 in lengths:
-        raise ValueError(f"vectors of unequal or missing length: {sorted(lengths)}")
-    return np.stack(series.to_numpy()).astype(np.float64)
+    """Vectors as a float64 matrix; a NULL vector becomes zeros, so its distances are NULL."""
+    lengths = {len(v) for v in series if v is not None}
+    if len(lengths) > 1 or (dim is not None and lengths and lengths != {dim}):
+        raise ValueError(f"vectors of unequal length: {sorted(lengths | ({dim} if dim else set()))}")
+    width = lengths.pop() if lengths else (dim or 0)
+    out = np.zeros((len(series), width))
+    for i, v in enumerate(series):
+        if v is not None:
+            out[i] = v
+    return out
 
 
 def distances(q: np.ndarray, s: np.ndarray) -> np.ndarray:

@@ -72,3 +72,24 @@ def test_native_cosine_distance(spark):
                                "u array<double>, v array<double>")
     got = [r.d for r in df.select(SR.cosine_distance(F.col("u"), F.col("v")).alias("d")).collect()]
     assert got[0] == 0.0 and got[1] == 2.0 and got[2] is None
+
+
+def test_null_vectors_rank_last(spark):
+    qdf = spark.createDataFrame([(1, [1.0, 0.0])], "qid bigint, qv array<double>")
+    sdf = spark.createDataFrame([("a", None), ("b", [0.0, 1.0]), ("c", [1.0, 0.1])], "sid string, sv array<double>")
+    got = [(r.sid, r.distance) for r in SR.nearest(qdf, sdf, 3, qid="qid", qvec="qv", sid="sid", svec="sv")
+           .orderBy("rank").collect()]
+    assert [g[0] for g in got] == ["c", "b", "a"] and got[2][1] is None
+
+
+def test_mean_pool_matches_numpy(spark, odd):
+    from hexlore.plans import jobs
+    emb = spark.read.parquet(f"{odd}/embeddings.parquet").toPandas()
+    got = {r.label: r for r in jobs.mean_pool(spark, odd).collect()}
+    for label, g in emb.groupby(emb.label.fillna(-1)):
+        mask = (g.vec_id % 4 != 0).astype(float).to_numpy()
+        vecs = np.stack([np.zeros(64) if v is None else np.asarray(v, dtype=float) for v in g.embedding])
+        want = (vecs * mask[:, None]).sum(axis=0) / max(mask.sum(), 1e-9)
+        r = got[None if label == -1 else label]
+        assert r.states == len(g) and r.kept == int(mask.sum())
+        assert np.allclose(r.pooled, want, atol=1e-5)
