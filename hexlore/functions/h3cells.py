@@ -297,10 +297,10 @@ def h3_cell(lat: Column, lon: Column, res: int = 8) -> Column:
 
 
 def h3_neighbours(lat: Column, lon: Column, res: int = 8) -> Column:
-    """Ids, as text, of the cells adjacent to the cell holding a valid point."""
+    """Ids, as text, of the cells adjacent to the cell holding a valid point; NULL for other points."""
     _check_res(res)
     lat, lon = lat.cast("double"), lon.cast("double")
-    return F.transform(_neighbours_udf(res)(lat, lon), cell_id_to_string)
+    return F.when(valid_point(lat, lon), F.transform(_neighbours_udf(res)(lat, lon), cell_id_to_string))
 
 
 def with_h3_index(df: DataFrame, lat: str | Column, lon: str | Column, res: int = 8,

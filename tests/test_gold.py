@@ -62,3 +62,26 @@ def test_search_jobs_agree(spark, small):
     q = spark.read.parquet(f"{small}/questions.parquet").count()
     hits = jobs.search_hits_by_cell(spark, small)
     assert hits.agg(F.sum("first_hits")).first()[0] == q
+
+
+def test_streamed_silver_equals_batch_silver(spark, odd):
+    batch = jobs.build_silver(spark, odd)
+    streamed = jobs.stream_silver(spark, odd)
+    assert streamed.columns == batch.columns
+    assert streamed.count() == batch.count()
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_neighbours_are_symmetric(spark, small):
+    from hexlore.functions.h3cells import h3_cell, h3_neighbours
+    pts = spark.read.parquet(f"{small}/observations.parquet").where(
+        "latitude between 46 and 48 and longitude between 14 and 17").limit(200)
+    cells = pts.select(h3_cell(F.col("latitude"), F.col("longitude")).alias("c"),
+                       h3_neighbours(F.col("latitude"), F.col("longitude")).alias("n")).collect()
+    ring = {r.c: set(r.n) for r in cells}
+    assert ring
+    assert all(len(n) == 6 and c not in n for c, n in ring.items())
+    for c, n in ring.items():
+        for m in n:
+            if m in ring:
+                assert c in ring[m]
