@@ -215,12 +215,14 @@ def latest_versions(bronze: DataFrame) -> DataFrame:
     return latest.select("_r.*")
 
 
-def exact_copies(bronze: DataFrame) -> DataFrame:
-    """Groups of rows delivered more than once, equal in every column.
+def exact_copies(bronze: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """Groups of rows delivered more than once as exact copies, with their size.
 
-    Rows equal in every column are grouped on all columns (NULL equal to NULL,
-    NaN to NaN, lists and structs element by element).
+    With ``identity`` (columns that the feed guarantees to determine the whole
+    row, such as obs_id and ingested_at), only those columns are shuffled.
+    Without it, rows are grouped on every column: NULL equals NULL, NaN equals
+    NaN, and lists and structs compare element by element.
     """
-    cols = bronze.columns
-    groups = bronze.groupBy(*cols).agg(_n().alias("copies")).where(F.col("copies") > 1)
-    return groups.groupBy("obs_id", "ingested_at").agg(F.sum("copies").cast("bigint").alias("copies"))
+    keys = identity or bronze.columns
+    groups = bronze.groupBy(*keys).agg(_n().alias("copies")).where(F.col("copies") > 1)
+    return groups.select("obs_id", "ingested_at", "copies")

@@ -97,7 +97,8 @@ def latest_observation_versions(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def duplicate_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.exact_copies(TB.observations(spark, tables_dir))
+    # The feed guarantees that rows equal in obs_id and ingested_at are equal in every column.
+    return P.exact_copies(TB.observations(spark, tables_dir), ["obs_id", "ingested_at"])
 
 
 def ingest_lag_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -68,3 +68,29 @@ def test_masked_mean():
     out = E.masked_mean(states, mask)
     assert np.allclose(out[0], states[0, :2].mean(axis=0))
     assert np.allclose(out[1], 0)
+
+
+def test_model_encoder_batching_changes_nothing(spark):
+    # Defined inside the test so that it is shipped to the Python workers by value.
+    def _stand_in_model():
+        """A made-up encoder for the test: token states are a fixed projection of byte values."""
+        rng = np.random.default_rng(0)
+        table = rng.normal(size=(256, 8)).astype(np.float32)
+
+        def encode_batch(texts):
+            ids = [[1] + list(t.encode("utf-8"))[:10] + [2] for t in texts]
+            width = max(len(x) for x in ids)
+            mask = np.array([[1] * len(x) + [0] * (width - len(x)) for x in ids])
+            padded = np.array([x + [0] * (width - len(x)) for x in ids])
+            return table[padded], mask
+        return encode_batch, 8
+
+    texts = [None, "", "a", "a much longer text than the others", " ", "mid size"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    one = E.ModelEncoder(_stand_in_model, dim=8, batch_size=1).vector(F.col("t"))
+    many = E.ModelEncoder(_stand_in_model, dim=8, batch_size=4).vector(F.col("t"))
+    rows = df.select("i", one.alias("a"), many.alias("b")).orderBy("i").collect()
+    for r in rows:
+        assert np.allclose(r.a, r.b, atol=1e-6)
+    assert rows[0].a == [0.0] * 8 and rows[1].a == [0.0] * 8
+    assert any(x != 0 for x in rows[4].a)
