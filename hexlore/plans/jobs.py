@@ -258,9 +258,17 @@ def _kb(spark, tables_dir) -> DataFrame:
 
 
 def _search(spark, kb: DataFrame, questions: DataFrame, k: int) -> DataFrame:
-    qv = questions.select("query_id", E.hashing_vector(F.col("query_text")).alias("embedding"))
-    hits = SR.nearest(qv, kb, k, qid="query_id", qvec="embedding", sid="h3_index", svec="vector_embedding")
-    return hits.join(kb.select("h3_index", "sector_narrative"), "h3_index").select(*HIT_COLUMNS)
+    """Each question's k nearest cells with their narratives.
+
+    Questions sharing a normal form (case and white space aside) have equal
+    hashing vectors, so each distinct form is embedded and searched once and
+    its hits are joined back to every query_id that asked it.
+    """
+    keyed = questions.select("query_id", F.coalesce(X.normal_form(F.col("query_text")), F.lit("")).alias("_form"))
+    forms = keyed.select("_form").distinct().select("_form", E.hashing_vector(F.col("_form")).alias("embedding"))
+    hits = SR.nearest(forms, kb, k, qid="_form", qvec="embedding", sid="h3_index", svec="vector_embedding")
+    answered = keyed.join(hits, "_form")
+    return answered.join(kb.select("h3_index", "sector_narrative"), "h3_index").select(*HIT_COLUMNS)
 
 
 def semantic_search(spark, tables_dir, k: int = 1):

@@ -85,3 +85,17 @@ def test_neighbours_are_symmetric(spark, small):
         for m in n:
             if m in ring:
                 assert c in ring[m]
+
+
+def test_repeated_questions_share_hits(spark, small):
+    from hexlore.operators import search as SR
+    kb = jobs.build_gold(spark, small)
+    q = spark.read.parquet(f"{small}/questions.parquet")
+    direct = SR.nearest(q.select("query_id", E.hashing_vector(F.col("query_text")).alias("v")), kb, 3,
+                        qid="query_id", qvec="v", sid="h3_index", svec="vector_embedding")
+    want = {(r.query_id, r.rank): (r.h3_index, r.distance) for r in direct.collect()}
+    got = {(r.query_id, r.rank): (r.h3_index, r.distance) for r in jobs._search(spark, kb, q, 3).collect()}
+    assert got.keys() == want.keys()
+    for key, (cell, d) in want.items():
+        assert got[key][0] == cell
+        assert (d is None and got[key][1] is None) or abs(got[key][1] - d) < 1e-12
