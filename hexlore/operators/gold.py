@@ -1,9 +1,10 @@
 """Silver to Gold: one sentence per row, one narrative and one vector per cell.
 
 The narrative of a cell is the ``" Additionally, "``-joined sentences of all
-its Silver rows, in a fixed order (capture time, observation id, ingest time,
-sentence text), so reruns give the same text and vector. The cell grouping is
-the only shuffle; ``collect_list`` combines map-side before it.
+its Silver rows, in a fixed order (hash sub-group, then capture time,
+observation id, ingest time and sentence text), so reruns give the same text
+and vector. Busy cells are sorted in parallel sub-groups before their
+sub-narratives are concatenated.
 
 The vector reads only the first 512 tokens of the narrative. Every sentence
 has at least ``MIN_SENTENCE_TOKENS`` tokens from its fixed phrases and cell
@@ -44,21 +45,34 @@ def with_sentences(silver: DataFrame, columns: list[str] | None = None) -> DataF
 
 
 def narratives(sentences: DataFrame, vector: bool = True, encoder: E.ModelEncoder | None = None,
-               text: str = "descriptive_text") -> DataFrame:
-    """One row per cell: its full narrative and, with ``vector``, the narrative's vector."""
+               text: str = "descriptive_text", salts: int = 8) -> DataFrame:
+    """One row per cell: its full narrative and, with ``vector``, the narrative's vector.
+
+    A cell's sentences are split over ``salts`` sub-groups by a hash of the
+    sort key; each sub-group sorts and joins its share in its own task, and
+    the cell's narrative is the sub-narratives in sub-group order. A busy cell
+    is thus sorted by many tasks, and the last step only concatenates
+    ``salts`` texts. The order is fixed: sub-group, then the sentence key.
+    """
     order = sentence_order(sentences, text)
     entry = F.struct(*[c.alias(f"k{i}") for i, c in enumerate(order)])
-    grouped = sentences.groupBy("h3_index").agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    salted = sentences.withColumn("_salt", F.pmod(F.xxhash64(*order), F.lit(salts)).cast("int"))
+    parts = salted.groupBy("h3_index", "_salt").agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
     texts = F.transform(F.col("_entries"), lambda e: e[f"k{len(order) - 1}"])
-    out = grouped.select("h3_index", texts.alias("_sentences"))
-    out = out.withColumn("sector_narrative", F.array_join("_sentences", NARRATIVE_SEPARATOR))
+    parts = parts.select("h3_index", F.struct(
+        F.col("_salt").alias("salt"),
+        F.array_join(texts, NARRATIVE_SEPARATOR).alias("text"),
+        F.slice(texts, 1, PREFIX_SENTENCES).alias("head")).alias("_part"))
+    cells = parts.groupBy("h3_index").agg(F.array_sort(F.collect_list("_part")).alias("_parts"))
+    out = cells.withColumn("sector_narrative", F.array_join(
+        F.transform("_parts", lambda p: p["text"]), NARRATIVE_SEPARATOR))
     if vector:
         if encoder is None:
-            prefix = F.array_join(F.slice("_sentences", 1, PREFIX_SENTENCES), NARRATIVE_SEPARATOR)
-            out = out.withColumn("vector_embedding", E.hashing_vector(prefix))
+            head = F.slice(F.flatten(F.transform("_parts", lambda p: p["head"])), 1, PREFIX_SENTENCES)
+            out = out.withColumn("vector_embedding", E.hashing_vector(F.array_join(head, NARRATIVE_SEPARATOR)))
         else:
             out = out.withColumn("vector_embedding", encoder.vector(F.col("sector_narrative")))
-    return out.drop("_sentences")
+    return out.drop("_parts")
 
 
 def build_gold(silver: DataFrame, columns: list[str] | None = None,
@@ -81,7 +95,8 @@ def capped_narratives(sentences: DataFrame, max_sentences: int = 64, salts: int
     kept = first.withColumn("_r", F.row_number().over(
         Window.partitionBy("h3_index").orderBy(*order))).where(F.col("_r") <= max_sentences)
     counts = sentences.groupBy("h3_index").agg(F.count(F.lit(1)).alias("n_sentences"))
-    nar = narratives(kept.drop("_salt", "_r"))
+    # One sub-group, so the narrative keeps the sentences in capture order.
+    nar = narratives(kept.drop("_salt", "_r"), salts=1)
     return (nar.join(counts, "h3_index")
             .withColumn("kept_sentences", F.least(F.col("n_sentences"), F.lit(max_sentences)).cast("int"))
             .select("h3_index", "n_sentences", "kept_sentences", "sector_narrative", "vector_embedding"))

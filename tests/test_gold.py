@@ -39,6 +39,14 @@ def test_capped_and_overflow(spark, odd):
     for r in capped:
         parts = r.sector_narrative.split(NARRATIVE_SEPARATOR)
         assert len(parts) == r.kept_sentences == min(64, r.n_sentences) == min(64, len(full[r.h3_index]))
+    from hexlore.operators import gold as G
+    sv = G.with_sentences(jobs.build_silver(spark, odd)).select(
+        "h3_index", "captured_at", "obs_id", "ingested_at", "descriptive_text")
+    first = {}
+    for r in sorted(sv.collect(), key=lambda r: (r.captured_at, r.obs_id, r.ingested_at, r.descriptive_text)):
+        first.setdefault(r.h3_index, []).append(r.descriptive_text)
+    for r in capped:
+        assert r.sector_narrative == NARRATIVE_SEPARATOR.join(first[r.h3_index][:64])
     over = {r.h3_index: r for r in jobs.narrative_token_overflow(spark, odd).collect()}
     kb = jobs.build_gold(spark, odd).select(
         "h3_index", F.char_length("sector_narrative").alias("n"),
