@@ -41,12 +41,13 @@ def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> Da
     labels = nodes.select(F.col("h3_index").alias("node"), F.col("h3_index").alias("label")).checkpoint()
     for _ in range(max_rounds):
         offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = new
-        if changed == 0:
+            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_old"))
+        own = labels.select("node", "label", F.col("label").alias("_old"))
+        # The node's own row carries its previous label, so one aggregation gives both.
+        new = own.unionByName(offers).groupBy("node").agg(
+            F.min("label").alias("label"), F.max("_old").alias("_old")).checkpoint()
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
             return labels
     raise RuntimeError(f"labels still changing after {max_rounds} rounds")
 
