@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -70,3 +70,14 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the shared root for one run."""
     return job_folder(spark, *parts, uuid.uuid4().hex)
+
+
+def stored(frame: DataFrame, name: str) -> DataFrame:
+    """Writes a table once to the shared folder and reads it back.
+
+    Later steps and retries then do not repeat its work, and it survives the
+    loss of the executors that made it.
+    """
+    path = fresh_folder(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
