@@ -16,20 +16,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hexlore.operators.search import _blocks, _matrix, _replicate, distances, empty_frame, order_key
+from hexlore.operators.search import _blocks, _matrix, _replicate, _width, distances, empty_frame, order_key
 
 
 def approx_nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, qvec: str, sid: str,
                    svec: str, oversample: int = 2, q_block: int = 2048, s_block: int = 8192) -> DataFrame:
     if k < 0:
         raise ValueError("k must not be negative")
-    q = queries.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qv"))
+    q = queries.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qv"), F.monotonically_increasing_id().alias("_row"))
     s = stored.select(F.col(sid).alias("_sid"), F.col(svec).alias("_sv"))
     bq, bk = _blocks(q.count(), q_block), _blocks(s.count(), s_block)
     qr = _replicate(q, "_qb", "_sb", "_qid", bq, bk)
     sr = _replicate(s, "_sb", "_qb", "_sid", bk, bq)
     types = {f.name: f.dataType for f in q.schema.fields + s.schema.fields}
-    schema = T.StructType([T.StructField(qid, types["_qid"]), T.StructField(sid, types["_sid"]),
+    schema = T.StructType([T.StructField(qid, types["_qid"]), T.StructField("_row", T.LongType()), T.StructField(sid, types["_sid"]),
                            T.StructField("distance", T.DoubleType()), T.StructField("_ord", T.LongType())])
     pool = max(k * oversample, k)
 
@@ -37,7 +37,7 @@ def approx_nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, q
         if len(qpdf) == 0 or len(spdf) == 0 or k == 0:
             return empty_frame(schema)
         spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
-        qm = _matrix(qpdf["_qv"], None)
+        qm = _matrix(qpdf["_qv"], _width(qpdf["_qv"], spdf["_sv"]))
         sm = _matrix(spdf["_sv"], qm.shape[1])
         rough = distances(qm.astype(np.float32), sm.astype(np.float32))
         take = min(pool, sm.shape[0])
@@ -47,11 +47,11 @@ def approx_nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, q
         exact = 1.0 - np.einsum("ij,ij->i", qm[rows], sm[cols]) / (
             np.linalg.norm(qm[rows], axis=1) * np.linalg.norm(sm[cols], axis=1))
         exact = np.where(np.isfinite(exact), np.clip(exact, 0.0, 2.0), np.nan)
-        return pd.DataFrame({qid: qpdf["_qid"].to_numpy()[rows], sid: spdf["_sid"].to_numpy()[cols],
+        return pd.DataFrame({qid: qpdf["_qid"].to_numpy()[rows], "_row": qpdf["_row"].to_numpy()[rows], sid: spdf["_sid"].to_numpy()[cols],
                              "distance": exact, "_ord": order_key(exact)})
 
     cands = qr.groupBy("_qb", "_sb").cogroup(sr.groupBy("_qb", "_sb")).applyInPandas(score, schema)
-    w = Window.partitionBy(qid).orderBy("_ord", sid)
+    w = Window.partitionBy(qid, "_row").orderBy("_ord", sid)
     ranked = cands.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(qid, F.col("rank").cast("int"), sid,
                          F.when(~F.isnan("distance"), F.col("distance")).alias("distance"))

@@ -1,13 +1,4 @@
-"""Connected areas of busy cells, by iterative minimum-label propagation.
-
-Each busy cell starts with its own id as label; every round, each cell takes
-the smallest label among itself and its busy neighbours. After as many rounds
-as the widest area's diameter no label changes, and each area is labelled by
-its smallest cell id. Every round is one join and one aggregation over the
-busy cells and their links; the labels are checkpointed to the shared folder
-each round so the lineage stays short and a lost executor recomputes one
-round, not all of them.
-"""
+"""Connected areas of busy cells: cells that touch form one area, labelled by its smallest cell id."""
 
 from __future__ import annotations
 
@@ -15,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hexlore.functions.h3cells import h3_neighbours
-from hexlore.session import shared_root
+from hexlore.operators.components import connected_components
+from hexlore.session import stored
 from hexlore.sources.feeds import point_columns
 
 
@@ -32,31 +24,11 @@ def busy_links(silver: DataFrame, min_rows: int, res: int = 8) -> tuple[DataFram
     return busy.select("h3_index", "rows"), links.select("src", "dst")
 
 
-def components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """(node, label): label is the smallest node id of the node's connected component."""
-    spark = nodes.sparkSession
-    shared_root(spark)
-    both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = both.checkpoint()
-    labels = nodes.select(F.col("h3_index").alias("node"), F.col("h3_index").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("_old"))
-        own = labels.select("node", "label", F.col("label").alias("_old"))
-        # The node's own row carries its previous label, so one aggregation gives both.
-        new = own.unionByName(offers).groupBy("node").agg(
-            F.min("label").alias("label"), F.max("_old").alias("_old")).checkpoint()
-        labels = new.select("node", "label")
-        if new.where(F.col("label") != F.col("_old")).isEmpty():
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def busy_areas(silver: DataFrame, min_rows: int = 50, res: int = 8) -> DataFrame:
     busy, links = busy_links(silver, min_rows, res)
-    busy = busy.checkpoint()
-    labels = components(busy, links)
-    tagged = busy.join(labels.withColumnRenamed("node", "h3_index"), "h3_index")
+    busy = stored(busy, "busy_cells")
+    labels = connected_components(links).select(F.col("node").alias("h3_index"), F.col("component").alias("label"))
+    tagged = busy.join(labels, "h3_index", "left").withColumn("label", F.coalesce("label", "h3_index"))
     areas = tagged.groupBy("label").agg(F.count(F.lit(1)).alias("area_cells"),
                                         F.sum("rows").cast("bigint").alias("area_rows"))
     return tagged.join(areas, "label").select("h3_index", F.col("label").alias("area_id"),

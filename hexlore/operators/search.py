@@ -73,6 +73,24 @@ def empty_frame(schema: T.StructType) -> pd.DataFrame:
                          for f in schema.fields})
 
 
+def _width(*sides: pd.Series) -> int | None:
+    """Length of the first vector that any side has."""
+    return next((len(v) for side in sides for v in side if v is not None), None)
+
+
+def best_columns(order: np.ndarray, take: int) -> np.ndarray:
+    """Per row, the columns of the ``take`` smallest keys in ascending order; ties go to the earlier column."""
+    n = order.shape[1]
+    if take == 1:
+        return order.argmin(axis=1)[:, None]
+    # Keys stay below 2**32 on the tie grid, so key and column fit one integer, which leaves no ties.
+    unique = np.minimum(order, 1 << 33) * n + np.arange(n)
+    if take < n:
+        part = np.argpartition(unique, take - 1, axis=1)[:, :take]
+        return np.take_along_axis(part, np.take_along_axis(unique, part, 1).argsort(axis=1), 1)
+    return unique.argsort(axis=1)
+
+
 def _blocks(n: int, size: int) -> int:
     return max(1, math.ceil(n / size))
 
@@ -90,12 +108,12 @@ def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *,
                  q_block: int = 2048, s_block: int = 8192, dim: int | None = None) -> DataFrame:
     """For every query, its ``k`` nearest stored rows (all rows when ``k`` is None).
 
-    Returns (qid, sid, distance, _ord, _local) where ``_ord`` is the grid
-    distance and ``_local`` the rank within the stored block.
+    Returns (qid, _row, sid, distance, _ord) where ``_ord`` is the grid
+    distance and ``_row`` tells apart queries that share an id.
     """
     if k is not None and k < 0:
         raise ValueError("k must not be negative")
-    q = queries.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qv"))
+    q = queries.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qv"), F.monotonically_increasing_id().alias("_row"))
     s = stored.select(F.col(sid).alias("_sid"), F.col(svec).alias("_sv"))
     bq = _blocks(q.count(), q_block)
     bk = _blocks(s.count(), s_block)
@@ -103,9 +121,8 @@ def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *,
     sr = _replicate(s, "_sb", "_qb", "_sid", bk, bq)
     id_types = {f.name: f.dataType for f in q.schema.fields + s.schema.fields}
     schema = T.StructType([
-        T.StructField(qid, id_types["_qid"]), T.StructField(sid, id_types["_sid"]),
+        T.StructField(qid, id_types["_qid"]), T.StructField("_row", T.LongType()), T.StructField(sid, id_types["_sid"]),
         T.StructField("distance", T.DoubleType()), T.StructField("_ord", T.LongType()),
-        T.StructField("_local", T.IntegerType()),
     ])
     limit = k
 
@@ -113,36 +130,32 @@ def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *,
         if len(qpdf) == 0 or len(spdf) == 0 or limit == 0:
             return empty_frame(schema)
         spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
-        qm = _matrix(qpdf["_qv"], dim)
+        qm = _matrix(qpdf["_qv"], dim or _width(qpdf["_qv"], spdf["_sv"]))
         sm = _matrix(spdf["_sv"], qm.shape[1])
         d = distances(qm, sm)
         g = order_key(d)
         take = sm.shape[0] if limit is None else min(limit, sm.shape[0])
-        idx = np.argsort(g, axis=1, kind="stable")[:, :take]
+        idx = best_columns(g, take)
         rows = np.repeat(np.arange(len(qpdf)), take)
         cols = idx.ravel()
         dist = d[rows, cols]
         return pd.DataFrame({
             qid: qpdf["_qid"].to_numpy()[rows],
+            "_row": qpdf["_row"].to_numpy()[rows],
             sid: spdf["_sid"].to_numpy()[cols],
             "distance": dist,
             "_ord": g[rows, cols],
-            "_local": np.tile(np.arange(1, take + 1, dtype=np.int32), len(qpdf)),
         })
 
-    return (qr.groupBy("_qb", "_sb").cogroup(sr.groupBy("_qb", "_sb"))
-            .applyInPandas(score, schema)), bk
+    return qr.groupBy("_qb", "_sb").cogroup(sr.groupBy("_qb", "_sb")).applyInPandas(score, schema)
 
 
 def nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, qvec: str,
             sid: str, svec: str, **blocks) -> DataFrame:
-    """(qid, rank, sid, distance): each query's ``k`` nearest stored rows, ranked from 1."""
-    hits, bk = block_search(queries, stored, k, qid=qid, qvec=qvec, sid=sid, svec=svec, **blocks)
-    if bk == 1:
-        ranked = hits.withColumn("rank", F.col("_local"))
-    else:
-        w = Window.partitionBy(qid).orderBy("_ord", sid)
-        ranked = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    """(qid, rank, sid, distance): each query row's ``k`` nearest stored rows, ranked from 1."""
+    hits = block_search(queries, stored, k, qid=qid, qvec=qvec, sid=sid, svec=svec, **blocks)
+    w = Window.partitionBy(qid, "_row").orderBy("_ord", sid)
+    ranked = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(qid, F.col("rank").cast("int"), sid,
                          F.when(~F.isnan("distance"), F.col("distance")).alias("distance"))
 
@@ -150,7 +163,7 @@ def nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, qvec: st
 def all_distances(queries: DataFrame, stored: DataFrame, *, qid: str, qvec: str,
                   sid: str, svec: str, **blocks) -> DataFrame:
     """(qid, sid, distance) for every pair of a query and a stored row."""
-    hits, _ = block_search(queries, stored, None, qid=qid, qvec=qvec, sid=sid, svec=svec, **blocks)
+    hits = block_search(queries, stored, None, qid=qid, qvec=qvec, sid=sid, svec=svec, **blocks)
     return hits.select(qid, sid, F.when(~F.isnan("distance"), F.col("distance")).alias("distance"))
 
 
@@ -205,14 +218,14 @@ def nearest_with_own_rank(queries: DataFrame, stored: DataFrame, *, qid: str, qv
         if len(qpdf) == 0 or len(spdf) == 0:
             return empty_frame(schema)
         spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
-        qm = _matrix(qpdf["_qv"], None)
+        qm = _matrix(qpdf["_qv"], _width(qpdf["_qv"], spdf["_sv"]))
         sm = _matrix(spdf["_sv"], qm.shape[1])
         g = order_key(distances(qm, sm))
         own_ord = qpdf["_own_ord"].to_numpy().astype(np.int64)[:, None]
         sids = spdf["_sid"].to_numpy()
         qids = qpdf["_qid"].to_numpy()
         ahead = (g < own_ord) | ((g == own_ord) & (sids[None, :] < qids[:, None]))
-        best = np.argsort(g, axis=1, kind="stable")[:, 0]
+        best = g.argmin(axis=1)
         return pd.DataFrame({qid: qids, "_ahead": ahead.sum(axis=1).astype(np.int64),
                              "_best": sids[best], "_best_ord": g[np.arange(len(qids)), best]})
 

@@ -19,6 +19,8 @@ from hexlore.functions.h3cells import _check_res, h3_cell, valid_point
 from hexlore.sources.feeds import check_feed, invalid_reason, point_columns
 
 ROAD = "highway"
+# Partition values lose empty text, so tables are laid out by this normal form and keep the class as delivered.
+ROAD_KEY = "road_class"
 
 
 @dataclass
@@ -53,6 +55,11 @@ def silver_rows(bronze: DataFrame, res: int = 8, road: str = ROAD) -> DataFrame:
     return bronze.where(valid_point(lat, lon)).withColumn("h3_index", h3_cell(lat, lon, res))
 
 
+def with_road_key(rows: DataFrame, road: str = ROAD) -> DataFrame:
+    """Adds the key that Silver tables are partitioned by: the road class trimmed and in lower case."""
+    return rows.withColumn(ROAD_KEY, F.nullif(F.lower(F.trim(road)), F.lit("")))
+
+
 def rejected_rows(bronze: DataFrame) -> DataFrame:
     """Rows whose point is not valid, every column as delivered, plus ``reason``."""
     lat, lon = point_columns(bronze)
@@ -113,7 +120,7 @@ def build_silver(spark: SparkSession, bronze: DataFrame, table: str, location: s
     obs = Observation("silver_counts")
     counted = bronze.observe(obs, F.count(F.lit(1)).alias("read"),
                              F.count_if(valid_point(lat, lon)).alias("kept"))
-    write_table(silver_rows(counted, res, road), table, location, [road])
+    write_table(with_road_key(silver_rows(counted, res, road), road), table, location, [ROAD_KEY])
     metrics = obs.get
     report.rows_read, report.rows_kept = int(metrics["read"]), int(metrics["kept"])
     report.rows_dropped = report.rows_read - report.rows_kept
@@ -125,5 +132,5 @@ def build_silver(spark: SparkSession, bronze: DataFrame, table: str, location: s
 
 def read_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     """The table's current rows, optionally in a given column order."""
-    df = spark.table(quote(table))
+    df = spark.table(quote(table)).drop(ROAD_KEY)
     return df.select(*columns) if columns else df

@@ -372,7 +372,7 @@ def trace_lineage(spark, tables_dir):
 def upsert_gold_cells(spark, tables_dir):
     from hexlore.plans.pipeline import upsert_by_batch
     history, _ = _history(spark, tables_dir)
-    return upsert_by_batch(spark, history, SE.fresh_folder(spark, "gold", "upsert"))
+    return upsert_by_batch(spark, history, SE.source_folder(spark, "gold_by_batch", tables_dir))
 
 
 # ---------------------------------------------------------------- documents and vectors
@@ -442,24 +442,24 @@ def mean_pool(spark, tables_dir):
 def stream_silver(spark, tables_dir):
     from hexlore.streaming import jobs as SJ
     return SJ.stream_silver(spark, TB.table_path(tables_dir, "observations"),
-                            SE.fresh_folder(spark, "stream", "silver")).select(*OBS_COLUMNS, "h3_index")
+                            SE.source_folder(spark, "stream_silver", tables_dir)).select(*OBS_COLUMNS, "h3_index")
 
 
 def stream_survey_silver(spark, tables_dir):
     from hexlore.streaming import jobs as SJ
     return SJ.stream_silver(spark, TB.table_path(tables_dir, "survey_points"),
-                            SE.fresh_folder(spark, "stream", "survey")).select(*SURVEY_COLUMNS, "h3_index")
+                            SE.source_folder(spark, "stream_survey_silver", tables_dir)).select(*SURVEY_COLUMNS, "h3_index")
 
 
 def stream_gold_refresh(spark, tables_dir):
     from hexlore.streaming import jobs as SJ
     return SJ.stream_gold(spark, TB.table_path(tables_dir, "observations"),
-                          SE.fresh_folder(spark, "stream", "gold"))
+                          SE.source_folder(spark, "stream_gold", tables_dir))
 
 
 def stream_question_answers(spark, tables_dir):
     from hexlore.streaming import jobs as SJ
     kb = _kb(spark, tables_dir)
     return SJ.stream_answers(spark, TB.table_path(tables_dir, "questions"), kb,
-                             SE.fresh_folder(spark, "stream", "answers")).select(*HIT_COLUMNS)
+                             SE.source_folder(spark, "stream_answers", tables_dir)).select(*HIT_COLUMNS)
 

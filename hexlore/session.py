@@ -7,6 +7,7 @@ pass the session the platform gives you.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -43,9 +44,10 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "hexlo
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for intermediate tables and checkpoints.
 
-    It is the folder the session names in ``spark.checkpoint.dir``. Only when
-    none is set, as in a local run, a fresh folder is made and registered as
-    the checkpoint folder.
+    It is the folder the session names in ``spark.checkpoint.dir``. A local
+    session may leave it unset; a fresh folder is then made and registered as
+    the checkpoint folder. On a cluster that is an error, as its machines do
+    not share their temporary folders.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -57,6 +59,8 @@ def shared_root(spark: SparkSession) -> str:
     if current:
         # Spark keeps checkpoints in a random child of the folder it was given.
         return os.path.dirname(current.rstrip("/"))
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     root = tempfile.mkdtemp(prefix="hexlore-")
     sc.setCheckpointDir(root)
     return root
@@ -67,6 +71,11 @@ def job_folder(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark).rstrip("/"), "hexlore", *parts])
 
 
+def source_folder(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which a job keeps its progress over one source from run to run."""
+    return job_folder(spark, job, hashlib.sha256(source.encode()).hexdigest()[:16])
+
+
 def fresh_folder(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the shared root for one run."""
     return job_folder(spark, *parts, uuid.uuid4().hex)

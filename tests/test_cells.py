@@ -1,7 +1,6 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from hexlore.operators.areas import components
 from hexlore.operators.heavy import heavy_hitters
 from hexlore.plans import jobs
 
@@ -48,24 +47,6 @@ def test_resolutions(spark, odd):
     assert res.cells.iloc[8] == jobs.build_silver(spark, odd).select("h3_index").distinct().count()
 
 
-def test_components_match_union_find(spark):
-    nodes = [f"n{i:02d}" for i in range(12)]
-    edges = [("n00", "n01"), ("n01", "n02"), ("n05", "n04"), ("n07", "n08"), ("n08", "n09"), ("n09", "n07")]
-    ndf = spark.createDataFrame([(n,) for n in nodes], "h3_index string")
-    edf = spark.createDataFrame(edges, "src string, dst string")
-    got = {r.node: r.label for r in components(ndf, edf).collect()}
-    parent = {n: n for n in nodes}
-
-    def find(x):
-        while parent[x] != x:
-            x = parent[x]
-        return x
-    for a, b in edges:
-        ra, rb = find(a), find(b)
-        parent[max(ra, rb)] = min(ra, rb)
-    assert got == {n: min(m for m in nodes if find(m) == find(n)) for n in nodes}
-
-
 def test_busy_areas_cover_busy_cells(spark, small):
     areas = jobs.busy_area_components(spark, small).toPandas()
     sv = jobs.build_silver(spark, small).groupBy("h3_index").count().toPandas()
