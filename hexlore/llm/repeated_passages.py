@@ -12,8 +12,9 @@ The tree is never built whole:
    equal runs. Only windows whose run is named in several documents go on.
 2. Their suffixes are split by prefix into groups. A prefix has a few words,
    and more where many documents share it, so that groups fit in memory.
-3. A group's subtree is walked in sorted order. Nodes are addressed by the hash
-   of their path, and of a deep node's leaves all but the first are repeats.
+3. A group's subtree is walked in sorted order. A deep node is addressed by 64
+   bits, half of them the hash of its prefix and half that of its whole path;
+   of its leaves, all but those of the first document are repeats.
 
 Exact copies of a text are found by their digest and skip these steps.
 """
@@ -21,7 +22,6 @@ Exact copies of a text are found by their digest and skip these steps.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,32 +29,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hexlore.llm.rolling import hash_spans
 from hexlore.session import stored
 
 RUN = 5
 LONG_PREFIX = 12
 SHARED_BY_MANY = 20_000  # documents naming a run from which suffixes are split by the longer prefix
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
-BASE = 0x9E3779B97F4A7C15
 COPY = -1
-
-
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd base modulo 2**64, and of its inverse."""
-    factors = np.array([[BASE], [pow(BASE, -1, 1 << 64)]], np.uint64).repeat(size, axis=1)
-    factors[:, 0] = 1
-    return tuple(np.cumprod(factors, axis=1))
-
-
-def _spans_hashed(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Rolling hash of each span of values, whatever its place."""
-    powers, inverse = _powers(max(1 << 14, 1 << int(values.size).bit_length()))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * powers[:values.size])])
-    mixed = (sums[ends] - sums[starts]) * inverse[starts]
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-    return mixed ^ (mixed >> np.uint64(31))
+HIGH_BITS = np.uint64(0xFFFFFFFF00000000)
 
 
 def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -66,13 +49,13 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    return _spans_hashed(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), *word_spans(text))
+    return hash_spans(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), *word_spans(text))
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` words."""
     starts = np.arange(max(0, words.size - length + 1))
-    return _spans_hashed(words, starts, starts + length)
+    return hash_spans(words, starts, starts + length)
 
 
 def named_runs(words: np.ndarray, window: int) -> np.ndarray:
@@ -115,9 +98,9 @@ def _suffixes(window: int):
                 if len(common.values):
                     often = np.isin(runs[starts], common.values.to_numpy())
                     prefixes[often] = run_hashes(words, min(LONG_PREFIX, window))[starts[often]]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array((prefixes >> np.uint64(33)).astype(np.int32)), pa.array(paths.view(np.int64)),
-                    pa.array(np.full(starts.size, doc_id.as_py())), pa.array(starts.astype(np.int32))], ["prefix", "path", "doc_id", "start"])
+                nodes = (prefixes & HIGH_BITS) | (paths & ~HIGH_BITS)
+                yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(np.full(starts.size, doc_id.as_py())),
+                                                  pa.array(starts.astype(np.int32))], ["node", "doc_id", "start"])
     return each
 
 
@@ -127,15 +110,14 @@ def _later_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         if not batch.num_rows:
             continue
-        prefix, path, docs = (batch.column(k).to_numpy() for k in ("prefix", "path", "doc_id"))
-        new = np.ones(path.size, bool)
-        new[1:] = (prefix[1:] != prefix[:-1]) | (path[1:] != path[:-1])
-        if node == (prefix[0], path[0]):
-            new[0] = False
-        # The document of the first leaf, for every leaf of the node.
-        place = np.maximum.accumulate(np.where(new, np.arange(path.size), -1))
+        nodes, docs = batch.column("node").to_numpy(), batch.column("doc_id").to_numpy()
+        new = np.ones(nodes.size, bool)
+        new[1:] = nodes[1:] != nodes[:-1]
+        new[0] = node != nodes[0]
+        # The document of the node's first leaf, for every leaf.
+        place = np.maximum.accumulate(np.where(new, np.arange(nodes.size), -1))
         first = np.where(place >= 0, docs[place], owner if owner is not None else 0)
-        node, owner = (prefix[-1], path[-1]), first[-1]
+        node, owner = nodes[-1], first[-1]
         yield batch.filter(pa.array(docs != first)).select(["doc_id", "start"])
 
 
@@ -193,8 +175,9 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     shared = rows.groupBy("run").count().where("count > 1").select("run", (F.col("count") > SHARED_BY_MANY).alias("_often"))
     by_document = rows.join(shared, "run").groupBy("doc_id").agg(
         F.collect_set("run").alias("shared"), F.collect_set(F.when(F.col("_often"), F.col("run"))).alias("common"))
-    suffixes = read.join(by_document, "doc_id").mapInArrow(_suffixes(window), "prefix int, path bigint, doc_id bigint, start int")
-    repeats = (suffixes.repartition("prefix").sortWithinPartitions("prefix", "path", "doc_id", "start")
+    suffixes = (read.join(copies, "doc_id", "left_anti").join(by_document, "doc_id")
+                .mapInArrow(_suffixes(window), "node bigint, doc_id bigint, start int"))
+    repeats = (suffixes.repartition(F.shiftright("node", 32)).sortWithinPartitions("node", "doc_id", "start")
                .mapInArrow(_later_leaves, "doc_id bigint, start int"))
     starts = (repeats.unionByName(copies.select("doc_id", F.lit(COPY).alias("start")))
               .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
