@@ -121,8 +121,8 @@ def write_token_files(documents: DataFrame, tokenizer: bytes, path: str, end_id:
             return pa.RecordBatch.from_pylist([values], schema=SEGMENTS_ARROW)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(text.as_py()).astype(np.uint32), np.uint32(end_id))
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1)), strict=True):
+                ids = np.append(ids.astype(np.uint32), np.uint32(end_id))
                 doc_ids.append(doc_id)
                 parts.append(ids)
                 size += ids.size
