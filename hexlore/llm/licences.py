@@ -25,10 +25,11 @@ SPELLINGS = {
 
 def canonical(text: Column) -> Column:
     """Canonical form of a text: words of letters and digits, separated by single spaces."""
-    words = F.trim(F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " "))
+    words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
+    words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))
-    return words
+    return F.trim(words)
 
 
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] = KNOWN) -> DataFrame:

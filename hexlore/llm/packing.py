@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from hexlore.llm.chunk_ids import bpe_ids
 
 PARTS = 64
+BATCH_PIECES = 2000
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -112,16 +113,23 @@ def encode_pieces(documents: DataFrame, tokenizer: bytes, end_id: int, longest:
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = bpe_ids(tokenizer).encode
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+
+        def table(rows: list[tuple]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), kinds, strict=True)],
+                                              ["doc_id", "piece", "start", "length", "ids"])
+
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(text.as_py()).astype("<u4"), np.uint32(end_id))
+            rows: list[tuple] = []
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encode(batch.column(1)), strict=True):
+                ids = np.append(ids.astype("<u4"), np.uint32(end_id))
                 rows += [(doc_id, k, start, min(longest, ids.size - start), ids[start:start + longest].tobytes())
                          for k, start in enumerate(range(0, ids.size, longest))]
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)],
-                                             ["doc_id", "piece", "start", "length", "ids"])
+                if len(rows) >= BATCH_PIECES:
+                    yield table(rows)
+                    rows = []
+            if rows:
+                yield table(rows)
 
     return documents.select("doc_id", "text").mapInArrow(pieces, PIECES)
 

@@ -78,7 +78,8 @@ def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without passages of 20 or more words that occur earlier."""
     words = F.filter(F.split("text", r"[\x20\x09-\x0D]+"), lambda word: word != "")
     kept = F.concat_ws(" ", F.coalesce(words, F.array().cast("array<string>")))
-    return remove_repeats(_documents(spark, tables_dir)).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+    documents = _documents(spark, tables_dir).select("doc_id", "text")
+    return remove_repeats(documents).select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from hexlore.llm.chunk_ids import piece_ids
 
+BATCH_IDS = 1 << 20
 ENCODED = "doc_id bigint, ids array<int>, decoded string"
 
 
@@ -29,13 +30,23 @@ def encode_and_decode(documents: DataFrame, model: bytes) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = piece_ids(model)
         end = np.array([table.processor.eos_id()], np.int32)
-        for batch in batches:
-            ids = [np.append(table.encode(text.as_py()), end).astype(np.int32) for text in batch.column(1)]
+
+        def encoded(doc_ids: pa.Array, ids: list[np.ndarray]) -> pa.RecordBatch:
             offsets = np.concatenate([[0], np.cumsum([x.size for x in ids])]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                batch.column(0),
-                pa.ListArray.from_arrays(offsets, np.concatenate([*ids, end[:0]])),
+            return pa.RecordBatch.from_arrays([
+                doc_ids, pa.ListArray.from_arrays(offsets, np.concatenate(ids)),
                 pa.array([table.processor.decode(x.tolist()) for x in ids], pa.string()),
             ], ["doc_id", "ids", "decoded"])
 
+        for batch in batches:
+            first, size, ids = 0, 0, []
+            for own in table.encode(batch.column(1)):
+                ids.append(np.append(own, end).astype(np.int32))
+                size += own.size
+                if size >= BATCH_IDS:
+                    yield encoded(batch.column(0).slice(first, len(ids)), ids)
+                    first, size, ids = first + len(ids), 0, []
+            if ids:
+                yield encoded(batch.column(0).slice(first), ids)
+
     return documents.select("doc_id", "text").mapInArrow(encode, ENCODED)
