@@ -24,8 +24,8 @@ import pyarrow.compute as pc
 
 from hexlore.llm.rolling import hash_spans
 
-MAX_CHUNKS = 1_390_000
-SLICE_BYTES = 2_000_000
+MAX_CHUNKS = 690_000
+SLICE_BYTES = 500_000
 FIRST = np.uint64(0x5851F42D4C957F2D)
 
 _BLANK = np.isin(np.arange(256), [ord(" "), ord("\n")])
