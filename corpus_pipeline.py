@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hexlore.llm.additive_model import score
+from hexlore.llm.additive_model import score_texts
 from hexlore.llm.queries import KEPT_SCORE, fit_quality, pack_documents
 from hexlore.llm.repeated_passages import remove_repeats
 from hexlore.llm.repetition import repetition_profile
 from hexlore.llm.simhash import near_duplicates
+from hexlore.llm.text_features import features as features_of
 from hexlore.llm.text_features import text_features
 from hexlore.session import stored
 
@@ -23,8 +24,7 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Drops documents that the classifier, fitted on this stage's input, scores as poor."""
     features = stored(docs.select("doc_id", text_features(F.col("text")).alias("features")), "text_features")
     model = fit_quality(features, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    scored = docs.withColumn("_features", text_features(F.col("text")))
-    return scored.where(score(model, F.col("_features")) >= KEPT_SCORE).drop("_features")
+    return docs.where(score_texts(model, F.col("text"), features_of) >= KEPT_SCORE)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ sum of the bins' table values, looked up for a whole batch at once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from itertools import combinations
 
@@ -159,3 +159,15 @@ def score(model: AdditiveModel, features: Column) -> Column:
             yield pa.array(model.score(np.array(batch.flatten(), np.float64).reshape(len(batch), -1)))
 
     return add(features)
+
+
+def score_texts(model: AdditiveModel, text: Column, features: Callable[[bytes], list[float]]) -> Column:
+    """Probability of label 1 for each text, computing its features on the way; NULL counts as empty."""
+
+    @F.arrow_udf("double")
+    def add(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            rows = np.array([features(value.as_py() or b"") for value in batch], np.float32)
+            yield pa.array(model.score(rows.astype(np.float64)) if len(batch) else [], pa.float64())
+
+    return add.asNondeterministic()(text.cast("binary"))
