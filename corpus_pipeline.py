@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexlore.llm.additive_model import score_texts
-from hexlore.llm.queries import KEPT_SCORE, fit_quality, pack_documents
+from hexlore.llm.queries import KEPT_SCORE, bound_batches, fit_quality, pack_documents
 from hexlore.llm.repeated_passages import remove_repeats
 from hexlore.llm.repetition import repetition_profile
 from hexlore.llm.simhash import near_duplicates
@@ -17,11 +17,13 @@ from hexlore.session import stored
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are very short or mostly repetition."""
+    bound_batches(spark)
     return docs.withColumn("_profile", repetition_profile(F.col("text"))).where("_profile.kept").drop("_profile")
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the classifier, fitted on this stage's input, scores as poor."""
+    bound_batches(spark)
     features = stored(docs.select("doc_id", text_features(F.col("text")).alias("features")), "text_features")
     model = fit_quality(features, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return docs.where(score_texts(model, F.col("text"), features_of) >= KEPT_SCORE)
@@ -29,17 +31,20 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near-duplicates."""
+    bound_batches(spark)
     return docs.join(near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that occur in an earlier document or earlier in the same one."""
+    bound_batches(spark)
     left = remove_repeats(docs).drop("n_words", "n_removed")
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else left
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Gives every document, or piece of a long one, its place in a training sequence."""
+    bound_batches(spark)
     return pack_documents(docs)
 
 

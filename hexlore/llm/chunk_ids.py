@@ -93,7 +93,7 @@ class ChunkIds:
         cuts[firsts] = cuts[-1] = True
         edges = np.flatnonzero(cuts)
         starts, ends = edges[:-1], edges[1:]
-        hashes = hash_spans(text.astype(np.uint64) + np.uint64(1), starts, ends)
+        hashes = hash_spans(text, starts, ends)
         hashes[np.searchsorted(starts, firsts)] ^= FIRST
         distinct, shown, inverse = np.unique(hashes, return_index=True, return_inverse=True)
 

@@ -23,9 +23,16 @@ from hexlore.session import fresh_folder, stored
 
 KEPT_SCORE = 0.3
 SEQUENCE_TOKENS = 2048
+BATCH_BYTES = "4m"
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Sets how much text the session hands to Python at a time, so that executors with little memory can run several tasks."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    bound_batches(spark)
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
 

@@ -49,7 +49,7 @@ def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(text: bytes) -> np.ndarray:
-    return hash_spans(np.frombuffer(text, np.uint8).astype(np.uint64) + np.uint64(1), *word_spans(text))
+    return hash_spans(np.frombuffer(text, np.uint8), *word_spans(text))
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
