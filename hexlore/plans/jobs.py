@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hexlore import session as SE
 from hexlore.functions import encoder as E
 from hexlore.functions import text as X
+from hexlore.operators import chunks as C
 from hexlore.operators import gold as G
 from hexlore.operators import history as H
 from hexlore.operators import profiles as P
@@ -232,6 +233,17 @@ def export_knowledge_base(spark, tables_dir):
     return G.read_knowledge_base(spark, path)
 
 
+def narrative_chunks(spark, tables_dir):
+    """Stores the Silver table's narratives in chunks and returns them; without Silver rows the stored ones stay."""
+    table = "gold.narrative_chunks"
+    silver = build_silver(spark, tables_dir)
+    if not silver.isEmpty():
+        S.write_table(C.narrative_chunks(silver), table, SE.fresh_folder(spark, "gold", "narrative_chunks"), [])
+    elif not spark.catalog.tableExists(table):
+        return C.narrative_chunks(silver)
+    return spark.table(table)
+
+
 def knowledge_base_checks(spark, tables_dir):
     return G.check_knowledge_base(build_gold(spark, tables_dir))
 
@@ -271,6 +283,15 @@ def _search(spark, kb: DataFrame, questions: DataFrame, k: int) -> DataFrame:
     return answered.join(kb.select("h3_index", "sector_narrative"), "h3_index").select(*HIT_COLUMNS)
 
 
+def answer_questions(spark: SparkSession, knowledge_base: str, questions: DataFrame, k: int = 1) -> DataFrame:
+    """Nearest cells of a stored knowledge base: build it once, then ask as often as needed.
+
+    ``knowledge_base`` is the folder that ``write_knowledge_base`` wrote and
+    ``questions`` has ``query_id`` and ``query_text``.
+    """
+    return _search(spark, G.read_knowledge_base(spark, knowledge_base), questions, k)
+
+
 def semantic_search(spark, tables_dir, k: int = 1):
     return _search(spark, _kb(spark, tables_dir), TB.questions(spark, tables_dir), k)
 
