@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from hexlore import session as SE
 from hexlore.functions import encoder as E
 from hexlore.functions import text as X
+from hexlore.operators import addresses as A
 from hexlore.operators import chunks as C
 from hexlore.operators import gold as G
 from hexlore.operators import history as H
@@ -354,6 +355,21 @@ def distinct_question_texts(spark, tables_dir):
         F.min("asked_at").alias("first_asked_at"))
 
 
+# ---------------------------------------------------------------- addresses
+
+def observation_addresses(spark, tables_dir):
+    """Each Silver observation with its nearest street address, if one is at most 100 m away."""
+    rows = TB.silver(spark, tables_dir).select("obs_id", "ingested_at", "latitude", "longitude")
+    found = A.nearest_addresses(rows, TB.read(spark, tables_dir, "addresses"))
+    return found.select("obs_id", "ingested_at", "address_id", "street", "house_number", "distance_m")
+
+
+def area_street_report(spark, tables_dir):
+    """Safety, lighting, noise and questions for each named area of the address register."""
+    return A.area_report(S.assign_cells(TB.read(spark, tables_dir, "addresses")), TB.silver(spark, tables_dir),
+                         TB.survey_silver(spark, tables_dir), TB.questions(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- history and lineage
 
 def _history(spark, tables_dir) -> tuple[DataFrame, str]:
