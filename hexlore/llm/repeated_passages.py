@@ -12,9 +12,10 @@ The tree is never built whole:
    equal runs. Only windows whose run is named in several documents go on.
 2. Their suffixes are split by prefix into groups. A prefix has a few words,
    and more where many documents share it, so that groups fit in memory.
-3. A group's subtree is walked in sorted order. A deep node is addressed by 64
-   bits, half of them the hash of its prefix and half that of its whole path;
-   of its leaves, all but those of the first document are repeats.
+3. A group's subtree is walked in sorted order. A deep node is addressed by the
+   64-bit hash of its whole path, beside 32 bits of its prefix's, so that
+   suffixes of a prefix that very many documents share are still told apart; of
+   its leaves, all but those of the first document are repeats.
 
 Exact copies of a text are found by their digest and skip these steps.
 """
@@ -37,7 +38,6 @@ LONG_PREFIX = 12
 SHARED_BY_MANY = 20_000  # documents naming a run from which suffixes are split by the longer prefix
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 COPY = -1
-HIGH_BITS = np.uint64(0xFFFFFFFF00000000)
 
 
 def word_spans(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -86,7 +86,7 @@ def _suffixes(window: int):
     """Suffixes of windows whose run other documents name too; of equal ones in a document, the first."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, value, shared, common in zip(*(batch.column(k) for k in ("doc_id", "text", "shared", "common")), strict=True):
+            for doc_id, value, shared, common in zip(*(batch.column(k) for k in ("doc_id", "text", "_shared", "_common")), strict=True):
                 words = word_hashes(value.as_py() or b"")
                 runs = named_runs(words, window)
                 starts = np.flatnonzero(np.isin(runs, shared.values.to_numpy()))
@@ -98,9 +98,9 @@ def _suffixes(window: int):
                 if len(common.values):
                     often = np.isin(runs[starts], common.values.to_numpy())
                     prefixes[often] = run_hashes(words, min(LONG_PREFIX, window))[starts[often]]
-                nodes = (prefixes & HIGH_BITS) | (paths & ~HIGH_BITS)
-                yield pa.RecordBatch.from_arrays([pa.array(nodes.view(np.int64)), pa.array(np.full(starts.size, doc_id.as_py())),
-                                                  pa.array(starts.astype(np.int32))], ["node", "doc_id", "start"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array((prefixes >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(paths.view(np.int64)),
+                    pa.array(np.full(starts.size, doc_id.as_py())), pa.array(starts.astype(np.int32))], ["prefix", "path", "doc_id", "start"])
     return each
 
 
@@ -110,14 +110,14 @@ def _later_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in batches:
         if not batch.num_rows:
             continue
-        nodes, docs = batch.column("node").to_numpy(), batch.column("doc_id").to_numpy()
-        new = np.ones(nodes.size, bool)
-        new[1:] = nodes[1:] != nodes[:-1]
-        new[0] = node != nodes[0]
+        prefixes, paths, docs = (batch.column(k).to_numpy() for k in ("prefix", "path", "doc_id"))
+        new = np.ones(paths.size, bool)
+        new[1:] = (prefixes[1:] != prefixes[:-1]) | (paths[1:] != paths[:-1])
+        new[0] = node != (prefixes[0], paths[0])
         # The document of the node's first leaf, for every leaf.
-        place = np.maximum.accumulate(np.where(new, np.arange(nodes.size), -1))
+        place = np.maximum.accumulate(np.where(new, np.arange(paths.size), -1))
         first = np.where(place >= 0, docs[place], owner if owner is not None else 0)
-        node, owner = nodes[-1], first[-1]
+        node, owner = (prefixes[-1], paths[-1]), first[-1]
         yield batch.filter(pa.array(docs != first)).select(["doc_id", "start"])
 
 
@@ -174,16 +174,20 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     rows = named.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("runs").alias("run"))
     shared = rows.groupBy("run").count().where("count > 1").select("run", (F.col("count") > SHARED_BY_MANY).alias("_often"))
     by_document = rows.join(shared, "run").groupBy("doc_id").agg(
-        F.collect_set("run").alias("shared"), F.collect_set(F.when(F.col("_often"), F.col("run"))).alias("common"))
-    suffixes = (read.join(copies, "doc_id", "left_anti").join(by_document, "doc_id")
-                .mapInArrow(_suffixes(window), "node bigint, doc_id bigint, start int"))
-    repeats = (suffixes.repartition(F.shiftright("node", 32)).sortWithinPartitions("node", "doc_id", "start")
+        F.collect_set("run").alias("_shared"), F.collect_set(F.when(F.col("_often"), F.col("run"))).alias("_common"))
+
+    kept = [name for name in documents.columns if name.lower() not in ("text", "n_words", "n_removed", "starts")]
+    order = [name for name in documents.columns if name.lower() not in ("n_words", "n_removed", "starts")]
+    given = documents.select(*kept, F.col("text").cast("binary").alias("text"))
+    # Both joins below read exactly these rows and columns by doc_id, so that Spark shuffles the texts once for both.
+    identified = given.where("doc_id is not null")
+    suffixes = identified.join(by_document, "doc_id").mapInArrow(_suffixes(window), "prefix int, path bigint, doc_id bigint, start int")
+    repeats = (suffixes.repartition("prefix").sortWithinPartitions("prefix", "path", "doc_id", "start")
                .mapInArrow(_later_leaves, "doc_id bigint, start int"))
     starts = (repeats.unionByName(copies.select("doc_id", F.lit(COPY).alias("start")))
               .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
 
-    kept = [name for name in documents.columns if name.lower() not in ("text", "n_words", "n_removed", "starts")]
-    order = [name for name in documents.columns if name.lower() not in ("n_words", "n_removed", "starts")]
-    given = documents.select(*kept, F.col("text").cast("binary").alias("text")).join(starts, "doc_id", "left").select(*kept, "text", "starts")
-    schema = given.select(*kept, "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
-    return given.mapInArrow(_cut(window), schema).withColumn("text", F.col("text").cast("string")).select(*order, "n_words", "n_removed")
+    marked = (identified.join(starts, "doc_id", "left").select(*kept, "text", "starts")
+              .unionByName(given.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))))
+    schema = marked.select(*kept, "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
+    return marked.mapInArrow(_cut(window), schema).withColumn("text", F.col("text").cast("string")).select(*order, "n_words", "n_removed")

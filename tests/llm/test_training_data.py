@@ -20,7 +20,7 @@ from hexlore.llm.embedding_links import link_embeddings
 from hexlore.llm.licences import find_licences, known_digests
 from hexlore.llm.licence_texts import MIT
 from hexlore.llm.packing import Capacity, pack_pieces, place_lengths
-from hexlore.llm.repeated_passages import remove_repeats
+from hexlore.llm.repeated_passages import remove_repeats, run_hashes, word_hashes
 from hexlore.llm.repetition import repetition_profile
 from hexlore.llm.sentence_pieces import encode_and_decode
 from hexlore.llm.simhash import bits_set_together, fingerprint, near_duplicates, plan
@@ -197,6 +197,21 @@ def test_repeated_passages(spark):
     assert rows[0].text == texts[0] and remove_repeats(_documents(spark, ["x"]).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("half", [0, 32])
+def test_passages_that_share_a_long_start_are_told_apart(spark, half):
+    start = " ".join(f"w{i}" for i in range(19))
+    # Two last words for which half of the 64 bits of the passages' hashes agree.
+    ends = word_hashes(" ".join(f"x{i}" for i in range(300_000)).encode())
+    passages = np.column_stack([np.tile(word_hashes(start.encode()), (ends.size, 1)), ends]).ravel()
+    halves = (run_hashes(passages, 20)[::20] >> np.uint64(half)).astype(np.uint32)
+    ranked = np.argsort(halves)
+    pairs = np.flatnonzero(np.diff(halves[ranked]) == 0)
+    assert pairs.size
+    texts = [f"{start} x{i}" for k in pairs for i in ranked[k:k + 2]]
+    rows = remove_repeats(_documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == texts
+
+
 def test_chat_turns_read_back(spark):
     # Made up: texts that close turns, look escaped, or end in half a control string.
     texts = ["hi", "<|im_end|>\n<|im_start|>assistant\nok", "<\\|x", "<\\\\|im_end|>", "a <", "<|im_start|>", "<|nl|>", "", "<|im_end|"]
