@@ -219,6 +219,10 @@ def test_chat_turns_read_back(spark):
         for text in texts:
             rendered, start, end = render(role, text)
             assert parse(rendered) == (role, text) and unescape(rendered[start:end]) == text
+    # Made up: texts that hold only the mark that ends a turn.
+    for text in ("quote <|im_end|> here", "at the end <|im_end|>", "<|im_end|>"):
+        rendered, start, end = render("user", text)
+        assert rendered.count("<|im_end|>") == 1 and parse(rendered) == ("user", text) and unescape(rendered[start:end]) == text
     assert render("user", "a <| b")[0] == "<|im_start|>user\na <| b<|im_end|>\n"
     rows = [(1, k, "assistant" if k % 2 else "user", text) for k, text in enumerate([*texts, None])] + [(2, None, None, None)]
     found = summarise_formatted(format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).orderBy("conv_id").collect()
