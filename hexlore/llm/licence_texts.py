@@ -1,4 +1,34 @@
-"""Texts of common licences and of the notices that refer to them, by SPDX identifier."""
+"""Texts of common licences and of the notices that refer to them, by SPDX identifier.
+
+Long licences are files in ``licence_files``, named by identifier. A text that
+its publisher also offers for "any later version" has the ``-only`` identifier,
+since the text itself does not say which of the two applies.
+"""
+
+from __future__ import annotations
+
+import re
+from importlib.resources import files
+
+# The Free Software Foundation's licences name its address, which changed while their terms did not.
+_ADDRESS = re.compile(r"51 Franklin St(reet)?, Fifth Floor, Boston,? MA\s+02110-1301,?\s+USA")
+_ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+              "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA", "<https://fsf.org/>", "")
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def published_forms(text: str) -> set[str]:
+    """A licence with each address of its publisher, with and without the instructions that follow its terms."""
+    forms = {text}
+    for address in _ADDRESSES:
+        whole = _ADDRESS.sub(address, text)
+        terms, end, _ = whole.partition(_TERMS_END)
+        forms |= {whole, terms + end, terms}
+    return forms
+
+
+COMPLETE = {file.name.removesuffix(".txt"): file.read_text("utf-8") for file in files(__package__).joinpath("licence_files").iterdir()
+            if file.name.endswith(".txt")}
 
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
@@ -69,6 +99,7 @@ _NO_ENDORSEMENT = """3. Neither the name of the copyright holder nor the names o
    this software without specific prior written permission."""
 
 KNOWN = [
+    *((licence, form) for licence, text in sorted(COMPLETE.items()) for form in sorted(published_forms(text))),
     ("MIT", MIT),
     ("MIT", MIT.removeprefix("MIT License\n\n")),
     ("ISC", ISC),

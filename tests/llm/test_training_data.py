@@ -18,7 +18,7 @@ from hexlore.llm.chat_format import format_turns, parse, render, summarise_forma
 from hexlore.llm.chunk_ids import bpe_ids, piece_ids
 from hexlore.llm.embedding_links import link_embeddings
 from hexlore.llm.licences import find_licences, known_digests
-from hexlore.llm.licence_texts import MIT
+from hexlore.llm.licence_texts import COMPLETE, MIT
 from hexlore.llm.packing import Capacity, pack_pieces, place_lengths
 from hexlore.llm.repeated_passages import remove_repeats, run_hashes, word_hashes
 from hexlore.llm.repetition import repetition_profile
@@ -240,6 +240,16 @@ def test_licences(spark):
     assert [r.notices for r in rows] == [[], ["MIT"], [], [], [], ["CC-BY-NC-4.0"]]
 
 
+def test_complete_licences(spark):
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(COMPLETE)
+    names = sorted(COMPLETE)
+    texts = ["Copyright 2021 A. Person\n\n" + COMPLETE[name].upper() for name in names]
+    older = COMPLETE["GPL-2.0-only"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA")
+    terms = COMPLETE["Apache-2.0"].split("APPENDIX:")[0]
+    rows = find_licences(_documents(spark, [*texts, older, terms]), known_digests(spark)).orderBy("doc_id").collect()
+    assert [r.licence for r in rows] == [*names, "GPL-2.0-only", "Apache-2.0"]
+
+
 def test_additive_model_learns_an_interaction():
     rows = np.random.default_rng(0).normal(size=(4000, 4))
     labels = ((rows[:, 0] > 0) ^ (rows[:, 1] > 0)).astype(float)
