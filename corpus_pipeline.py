@@ -14,6 +14,8 @@ from hexlore.llm.text_features import features as features_of
 from hexlore.llm.text_features import text_features
 from hexlore.session import stored
 
+NO_ID = 1 << 62
+
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that are very short or mostly repetition."""
@@ -30,9 +32,20 @@ def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
+    """Keeps the document with the smallest id of each group of near-duplicates.
+
+    Documents without an id are compared like any other; one of them stays if
+    its group has no document with an id. Of rows with the same id and text,
+    one stays. Rows with the same id but different texts are parts of one
+    document and stay or go together.
+    """
     bound_batches(spark)
-    return docs.join(near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    # A missing id is replaced by one from the text, above the ids in use so that documents with an id come first.
+    stand_in = F.xxhash64("text").bitwiseAND(F.lit(NO_ID - 1)) + F.lit(NO_ID)
+    named = docs.withColumn("_id", F.coalesce("doc_id", stand_in))
+    first = near_duplicates(named.select(F.col("_id").alias("doc_id"), "text")).where("doc_id = component_id")
+    kept = named.join(first.select(F.col("doc_id").alias("_id")).distinct(), "_id", "left_semi")
+    return kept.dropDuplicates(["_id", "text"]).select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -269,6 +269,18 @@ def test_quality_scores_on_held_out_rows(spark, data_dir):
     assert all(not any(r.f) for r in empty)
 
 
+def test_one_document_of_each_group_stays(spark):
+    import corpus_pipeline
+
+    chance = random.Random(9)
+    a, b, c, d, e = (" ".join(chance.choices([f"w{i}" for i in range(500)], k=100)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (3, c), (3, c), (4, c), (None, c), (5, d), (6, e), (6, a + " " + e)]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in rows], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert left.columns == docs.columns
+    assert Counter((r.doc_id, r.text) for r in left.collect()) == Counter([(None, a), (None, b), (3, c), (5, d), (6, e), (6, a + " " + e)])
+
+
 def test_pipeline_applies_every_stage(spark, data_dir):
     import corpus_pipeline
 
