@@ -117,6 +117,13 @@ def test_repetition_counts(spark):
     assert [r.kept for r in rows[-3:]] == [False, True, True]
 
 
+def test_repeated_passages_alone_reject_a_text(spark):
+    passage = " ".join(f"p{i}" for i in range(40))
+    text = " ".join([passage, *(f"w{i}" for i in range(100)), passage])
+    row = _documents(spark, [text]).select(repetition_profile(F.col("text")).alias("p")).select("p.*").first()
+    assert not row.base_failed and not row.kept
+
+
 def _fingerprint(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     if not words:
