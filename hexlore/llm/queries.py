@@ -19,11 +19,15 @@ from hexlore.llm.sentence_pieces import encode_and_decode
 from hexlore.llm.simhash import near_duplicates
 from hexlore.llm.text_features import text_features
 from hexlore.llm.token_files import read_token_files, write_token_files
+from hexlore.llm.url_filter import Rule, judge_urls
+from hexlore.llm.vector_codes import compress
 from hexlore.session import fresh_folder, stored
 
 KEPT_SCORE = 0.3
 SEQUENCE_TOKENS = 2048
 BATCH_BYTES = "4m"
+URL_RULES = [Rule("com", "/", True), Rule("example.com", "/en/", False), Rule("www.example.com", "/en/", True),
+             Rule("net", "/es/", False), Rule("net", "/fr/", False)]
 
 
 def bound_batches(spark: SparkSession) -> None:
@@ -119,3 +123,13 @@ def piece_encoding(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector as 16 code bytes, with the error that the codes leave."""
+    return compress(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by the rules or by its likeness to URLs that they allow."""
+    return judge_urls(spark.read.parquet(f"{tables_dir}/pages.parquet"), URL_RULES)
