@@ -30,7 +30,7 @@ class Training:
     rounds: int = 150
     pair_rounds: int = 60
     rate: float = 0.1
-    min_leaf: float = 5.0
+    min_leaf: float = 2.0
     ridge: float = 1.0
 
 
@@ -94,7 +94,8 @@ def _pair_tree(gradient: np.ndarray, weight: np.ndarray, setting: Training) -> t
 
 
 def _edges(values: np.ndarray, bins: int) -> np.ndarray:
-    return np.unique(np.quantile(values, np.arange(1, bins) / bins))
+    """Edges that share out the distinct values, so that rare ones beside a very common one have bins too."""
+    return np.unique(np.quantile(np.unique(values), np.arange(1, bins) / bins, method="midpoint"))
 
 
 def fit(rows: np.ndarray, labels: np.ndarray, setting: Training = Training()) -> AdditiveModel:

@@ -35,7 +35,7 @@ def unescape(text: str) -> str:
 def parse(rendered: str) -> tuple[str, str] | None:
     """Role and text of one rendered turn, or None if it is not exactly one turn."""
     turn = TURN.match(rendered)
-    if turn is None or turn.end() != len(rendered) or any(mark in turn[part] for mark in (START, END) for part in ("role", "text")):
+    if turn is None or turn.end() != len(rendered) or any(mark in turn[part] for part, marks in (("role", (START, END)), ("text", (START, END, BREAK))) for mark in marks):
         return None
     return unescape(turn["role"].replace(BREAK, "\n")), unescape(turn["text"])
 

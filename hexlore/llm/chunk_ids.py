@@ -208,11 +208,10 @@ def read_bytes(path: str) -> bytes:
 
 @lru_cache(maxsize=4)
 def bpe_ids(content: bytes) -> ByteBpeIds:
-    """The worker's chunk table for a tokenizer file in JSON; special tokens' strings are ordinary text."""
+    """The worker's chunk table for a tokenizer file in JSON. The strings of special tokens give their ids, as in the library."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content.decode("utf-8"))
-    tokenizer.encode_special_tokens = True
     drops_space = not tokenizer.encode(" ", add_special_tokens=False).ids
     return (WordBpeIds if drops_space else ByteBpeIds)(tokenizer)
 

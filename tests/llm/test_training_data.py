@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from hexlore.llm import queries as Q
 from hexlore.llm.additive_model import Training, fit
@@ -49,7 +50,12 @@ def _documents(spark, texts):
 def test_chunked_ids_equal_the_library(name):
     make = piece_ids if name.endswith("model") else bpe_ids
     table, texts = make(Q.tokenizer_file(name)), _texts()
-    whole = table.processor.encode if make is piece_ids else lambda text: table.tokenizer.encode(text, add_special_tokens=False).ids
+    if make is bpe_ids:
+        plain = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+        # Made up for this test: strings of special tokens alone, inside words and beside white space.
+        texts += ["a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y", "a\n<|endoftext|>\n<|endoftext|>", "[UNK] a[CLS] [SEP]b <s></s> <pad>"]
+        texts += [f"{a}{token.content}{b}" for token in plain.get_added_tokens_decoder().values() for a in ("", " ", "a", "é ") for b in ("", "  ", "b", ".\n")]
+    whole = table.processor.encode if make is piece_ids else lambda text: plain.encode(text, add_special_tokens=False).ids
     for text, ids in zip(texts, table.encode(pa.array(texts)), strict=True):
         assert ids.tolist() == whole(text or ""), repr(text)
 
@@ -230,6 +236,7 @@ def test_chat_turns_read_back(spark):
     for text in ("quote <|im_end|> here", "at the end <|im_end|>", "<|im_end|>"):
         rendered, start, end = render("user", text)
         assert rendered.count("<|im_end|>") == 1 and parse(rendered) == ("user", text) and unescape(rendered[start:end]) == text
+    assert "<|nl|>" not in render("user", "a <|nl|> b")[0]
     assert render("user", "a <| b")[0] == "<|im_start|>user\na <| b<|im_end|>\n"
     rows = [(1, k, "assistant" if k % 2 else "user", text) for k, text in enumerate([*texts, None])] + [(2, None, None, None)]
     found = summarise_formatted(format_turns(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"))).orderBy("conv_id").collect()
@@ -266,12 +273,21 @@ def test_additive_model_learns_an_interaction():
     assert 0 < fit(rows[:0], labels[:0]).score(rows[:2])[0] < 1
 
 
+def test_rare_values_beside_a_common_one_are_learned():
+    rows = np.zeros((200, 2))
+    rows[::25, 0] = 0.5  # eight rows out of 200
+    rows[:, 1] = np.arange(200) % 7
+    model = fit(rows, (rows[:, 0] == 0).astype(float))
+    assert model.score(np.array([[0.5, 3.0]]))[0] < 0.3 < model.score(np.array([[0.0, 3.0]]))[0]
+
+
 def test_quality_scores_on_held_out_rows(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     scored = Q.quality_scores(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet"), "doc_id").toPandas()
     held = scored[scored.held_out]
     assert (held.held_out == held.doc_id.map(lambda i: zlib.crc32(str(i).encode()) % 5 == 0)).all()
-    assert (held.predicted == held.quality).mean() > 0.95
+    poor, good = held[held.quality == 0], held[held.quality == 1]
+    assert (poor.predicted == 1).sum() <= 0.2 * len(poor) and (good.predicted == 0).sum() <= 0.02 * len(good)
     empty = _documents(spark, [None, ""]).select(text_features(F.col("text")).alias("f")).collect()
     assert all(not any(r.f) for r in empty)
 
