@@ -17,7 +17,12 @@ The tree is never built whole:
    suffixes of a prefix that very many documents share are still told apart; of
    its leaves, all but those of the first document are repeats.
 
-Exact copies of a text are found by their digest and skip these steps.
+A passage that very many documents share is dealt into shares. Each share is
+walked on its own, and only the first documents of shares meet in a second walk,
+so no task sees all leaves of such a node.
+
+Exact copies of a text are found by their digest, in the same two walks, and
+skip the other steps.
 """
 
 from __future__ import annotations
@@ -30,12 +35,13 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hexlore.llm.rolling import hash_spans
+from hexlore.llm.rolling import BASE, hash_spans
 from hexlore.session import stored
 
 RUN = 5
 LONG_PREFIX = 12
 SHARED_BY_MANY = 20_000  # documents naming a run from which suffixes are split by the longer prefix
+SHARES = 1024  # into which leaves of a node are dealt where it may have very many
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 COPY = -1
 
@@ -75,18 +81,26 @@ def _named(window: int):
             digests, runs = [], []
             for value in batch.column("text"):
                 text = value.as_py() or b""
-                digests.append(xxhash.xxh3_128_digest(text))
+                digests.append(np.frombuffer(xxhash.xxh3_128_digest(text), np.int64))
                 runs.append(np.unique(named_runs(word_hashes(text), window)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(digests, pa.binary()), pa.array(runs, pa.list_(pa.int64()))],
-                                             ["doc_id", "digest", "runs"])
+            halves = np.array(digests, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("_key"), pa.array(halves[:, 0].copy()), pa.array(halves[:, 1].copy()),
+                                              pa.array(runs, pa.list_(pa.int64()))], ["doc_id", "_key", "prefix", "path", "runs"])
     return each
 
 
+LEAVES = "prefix bigint, path bigint, share int, doc_id bigint, _key bigint, start int"
+
+
+def _shares(doc_ids: np.ndarray) -> np.ndarray:
+    return (doc_ids.view(np.uint64) * np.uint64(BASE) % np.uint64(SHARES)).astype(np.int32) + 1
+
+
 def _suffixes(window: int):
     """Suffixes of windows whose run other documents name too; of equal ones in a document, the first."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, value, shared, common in zip(*(batch.column(k) for k in ("doc_id", "text", "_shared", "_common")), strict=True):
+            for doc_id, key, value, shared, common in zip(*(batch.column(k) for k in ("doc_id", "_key", "text", "_shared", "_common")), strict=True):
                 words = word_hashes(value.as_py() or b"")
                 runs = named_runs(words, window)
                 starts = np.flatnonzero(np.isin(runs, shared.values.to_numpy()))
@@ -94,31 +108,48 @@ def _suffixes(window: int):
                     continue
                 paths, first = np.unique(run_hashes(words, window)[starts], return_index=True)
                 starts = starts[first]
-                prefixes = run_hashes(words, min(RUN, window))[starts]
+                prefixes, docs = run_hashes(words, min(RUN, window))[starts], np.full(starts.size, doc_id.as_py())
+                shares = np.zeros(starts.size, np.int32)
                 if len(common.values):
                     often = np.isin(runs[starts], common.values.to_numpy())
                     prefixes[often] = run_hashes(words, min(LONG_PREFIX, window))[starts[often]]
+                    shares[often] = _shares(docs[often])
                 yield pa.RecordBatch.from_arrays([
-                    pa.array((prefixes >> np.uint64(32)).astype(np.uint32).view(np.int32)), pa.array(paths.view(np.int64)),
-                    pa.array(np.full(starts.size, doc_id.as_py())), pa.array(starts.astype(np.int32))], ["prefix", "path", "doc_id", "start"])
+                    pa.array((prefixes >> np.uint64(32)).view(np.int64)), pa.array(paths.view(np.int64)), pa.array(shares), pa.array(docs),
+                    pa.array(np.full(starts.size, key.as_py())), pa.array(starts.astype(np.int32))], ["prefix", "path", "share", "doc_id", "_key", "start"])
     return each
 
 
-def _later_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walks subtrees in sorted order and gives the leaves of each node after those of its first document."""
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Walks subtrees in sorted order and marks the leaves of each node after those of its first document.
+
+    Leaves of the first document are passed on where the node has other shares.
+    """
     node, owner = None, None
     for batch in batches:
         if not batch.num_rows:
             continue
-        prefixes, paths, docs = (batch.column(k).to_numpy() for k in ("prefix", "path", "doc_id"))
+        prefixes, paths, shares, docs = (batch.column(k).to_numpy() for k in ("prefix", "path", "share", "doc_id"))
         new = np.ones(paths.size, bool)
-        new[1:] = (prefixes[1:] != prefixes[:-1]) | (paths[1:] != paths[:-1])
-        new[0] = node != (prefixes[0], paths[0])
+        new[1:] = (prefixes[1:] != prefixes[:-1]) | (paths[1:] != paths[:-1]) | (shares[1:] != shares[:-1])
+        new[0] = node != (prefixes[0], paths[0], shares[0])
         # The document of the node's first leaf, for every leaf.
         place = np.maximum.accumulate(np.where(new, np.arange(paths.size), -1))
         first = np.where(place >= 0, docs[place], owner if owner is not None else 0)
-        node, owner = (prefixes[-1], paths[-1]), first[-1]
-        yield batch.filter(pa.array(docs != first)).select(["doc_id", "start"])
+        node, owner = (prefixes[-1], paths[-1], shares[-1]), first[-1]
+        later = docs != first
+        marked = pa.RecordBatch.from_arrays([*batch.columns, pa.array(later)], [*batch.schema.names, "later"])
+        yield marked.filter(pa.array(later | (shares > 0)))
+
+
+def later_leaves(leaves: DataFrame, name: str) -> DataFrame:
+    """Of leaves with equal ``prefix`` and ``path``, those that are not of the smallest ``doc_id``."""
+    def walked(rows: DataFrame) -> DataFrame:
+        return (rows.repartition("prefix", "share").sortWithinPartitions("prefix", "share", "path", "doc_id")
+                .mapInArrow(_walk, f"{LEAVES}, later boolean"))
+    shares = stored(walked(leaves), name)
+    firsts = walked(shares.where("not later").withColumn("share", F.lit(0)).select(leaves.columns))
+    return shares.where("later").unionByName(firsts.where("later")).select("doc_id", "_key", "start")
 
 
 def _cut(window: int):
@@ -162,32 +193,34 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     Returns the documents with the words that stay as ``text``, their spacing
     unchanged, and adds ``n_words`` and ``n_removed`` (columns of those names
     are replaced). Words end at ASCII white space. NULL texts stay NULL and
-    count as without words. Rows that repeat a ``doc_id`` count as one document
-    and do not remove each other's words; rows without one lose only what
-    repeats inside them.
+    count as without words. Rows that repeat a ``doc_id`` are parts of one
+    document: each loses what earlier documents hold or what repeats inside it,
+    but they do not remove each other's words. Rows without a ``doc_id`` lose
+    only what repeats inside them.
     """
-    read = documents.where("doc_id is not null").select("doc_id", F.col("text").cast("binary").alias("text"))
-    named = stored(read.mapInArrow(_named(window), "doc_id bigint, digest binary, runs array<bigint>"), "named_runs")
-    first = named.groupBy("digest").agg(F.min("doc_id").alias("_first"))
-    copies = stored(named.select("doc_id", "digest").join(first, "digest").where("doc_id > _first").select("doc_id").distinct(), "copies")
+    # A row is known by its doc_id and its text, so that parts of one document stay apart.
+    given = documents.select(*(name for name in documents.columns if name.lower() not in ("text", "n_words", "n_removed", "starts", "_key")),
+                             F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("_key"))
+    row = ["doc_id", "_key"]
+    kept = [name for name in given.columns if name not in ("text", "_key")]
+    order = [name for name in documents.columns if name in kept or name.lower() == "text"]
+    identified = given.where("doc_id is not null")
+    named = stored(identified.select(F.col("doc_id").cast("bigint").alias("doc_id"), "_key", "text")
+                   .mapInArrow(_named(window), "doc_id bigint, _key bigint, prefix bigint, path bigint, runs array<bigint>"), "named_runs")
+    share = (F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)) + 1).cast("int")
+    texts = named.select("prefix", "path", share.alias("share"), *row, F.lit(COPY).alias("start"))
+    copies = stored(later_leaves(texts, "equal_texts").distinct(), "copies")
 
-    rows = named.join(copies, "doc_id", "left_anti").select("doc_id", F.explode("runs").alias("run"))
+    rows = named.join(copies, row, "left_anti").select(*row, F.explode("runs").alias("run"))
     shared = rows.groupBy("run").count().where("count > 1").select("run", (F.col("count") > SHARED_BY_MANY).alias("_often"))
-    by_document = rows.join(shared, "run").groupBy("doc_id").agg(
+    by_document = rows.join(shared, "run").groupBy(*row).agg(
         F.collect_set("run").alias("_shared"), F.collect_set(F.when(F.col("_often"), F.col("run"))).alias("_common"))
 
-    kept = [name for name in documents.columns if name.lower() not in ("text", "n_words", "n_removed", "starts")]
-    order = [name for name in documents.columns if name.lower() not in ("n_words", "n_removed", "starts")]
-    given = documents.select(*kept, F.col("text").cast("binary").alias("text"))
-    # Both joins below read exactly these rows and columns by doc_id, so that Spark shuffles the texts once for both.
-    identified = given.where("doc_id is not null")
-    suffixes = identified.join(by_document, "doc_id").mapInArrow(_suffixes(window), "prefix int, path bigint, doc_id bigint, start int")
-    repeats = (suffixes.repartition("prefix").sortWithinPartitions("prefix", "path", "doc_id", "start")
-               .mapInArrow(_later_leaves, "doc_id bigint, start int"))
-    starts = (repeats.unionByName(copies.select("doc_id", F.lit(COPY).alias("start")))
-              .groupBy("doc_id").agg(F.collect_set("start").alias("starts")))
-
-    marked = (identified.join(starts, "doc_id", "left").select(*kept, "text", "starts")
-              .unionByName(given.where("doc_id is null").withColumn("starts", F.lit(None).cast("array<int>"))))
+    # Both joins below read exactly these rows and columns by the same keys, so that Spark shuffles the texts once for both.
+    repeats = later_leaves(identified.join(by_document, row).mapInArrow(_suffixes(window), LEAVES), "repeated_windows")
+    starts = repeats.unionByName(copies).groupBy(*row).agg(F.collect_set("start").alias("starts"))
+
+    marked = (identified.join(starts, row, "left").select(*kept, "text", "starts")
+              .unionByName(given.where("doc_id is null").select(*kept, "text", F.lit(None).cast("array<int>").alias("starts"))))
     schema = marked.select(*kept, "text", F.lit(0).cast("long").alias("n_words"), F.lit(0).cast("long").alias("n_removed")).schema
     return marked.mapInArrow(_cut(window), schema).withColumn("text", F.col("text").cast("string")).select(*order, "n_words", "n_removed")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hexlore.llm import queries as Q
+from hexlore.llm import repeated_passages
 from hexlore.llm.additive_model import Training, fit
 from hexlore.llm.chat_format import format_turns, parse, render, summarise_formatted, unescape
 from hexlore.llm.chunk_ids import bpe_ids, piece_ids
@@ -187,7 +188,19 @@ def test_linked_embeddings(spark):
     assert link_embeddings(rows.limit(0)).count() == 0
 
 
-def test_repeated_passages(spark):
+def test_rows_that_repeat_an_id_lose_only_what_repeats(spark):
+    chance = random.Random(4)
+    a, b, c, d = (" ".join(chance.choices([f"w{i}" for i in range(3000)], k=100)) for _ in range(4))
+    part = " ".join(a.split()[:40])
+    given = [(1, a), (2, a), (2, b), (3, c), (3, f"{part} {d}"), (3, c), (None, a), (None, f"{b} {b}")]
+    expected = [(1, a), (2, ""), (2, b), (3, c), (3, d), (3, c), (None, a), (None, b)]
+    left = remove_repeats(spark.createDataFrame(given, "doc_id long, text string"))
+    assert Counter((r.doc_id, r.text.strip()) for r in left.collect()) == Counter(expected)
+
+
+@pytest.mark.parametrize("many", [20_000, 2])  # the second deals the leaves of common passages into shares
+def test_repeated_passages(spark, monkeypatch, many):
+    monkeypatch.setattr(repeated_passages, "SHARED_BY_MANY", many)
     chance = random.Random(8)
     words = [f"w{i}" for i in range(3000)]
     shared = chance.choices(words, k=60)
