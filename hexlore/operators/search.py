@@ -1,12 +1,11 @@
 """Exact cosine search of many query vectors against many stored vectors.
 
-Search is a blocked matrix product. Queries are split into ``bq`` blocks and
-stored vectors into ``bk`` blocks, both sized from their row counts; each
-(query block, stored block) pair meets in one ``cogroup`` task, which scores
-the block with one NumPy product and keeps only each query's k best. A final
-ranking over at most ``bk * k`` candidates per query gives the answer. No
-task ever holds more than one block of each side, whatever the table sizes,
-and no pair of rows is written out unless the caller asks for all pairs.
+Search is a matrix product in blocks. The smaller side, queries or stored
+vectors, is sent to the larger one in blocks of bounded size; the larger side
+stays where it is, neither copied nor shuffled. Each task merges its matches
+into one list of the ``k`` best for every query, so only those short lists
+meet for the last ranking. No pair of rows is written out unless the caller
+asks for all pairs.
 
 Distances follow one rule everywhere: ``1 - u.v / (|u| |v|)`` in double,
 NULL when either norm is 0, clamped to [0, 2]. Distances within 1e-9 tie
@@ -17,32 +16,43 @@ last.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hexlore.session import stored as store
+
 TIE = 1e-9
+BLOCK = 8192  # rows of the smaller side that are sent to all tasks at a time
+SLICE = 2048  # rows of either side in one matrix product
 _NULL_ORDER = np.iinfo(np.int64).max
 
 
-def _matrix(series: pd.Series, dim: int | None) -> np.ndarray:
+def matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Vectors as a float64 matrix; a NULL vector becomes zeros, so its distances are NULL."""
-    lengths = {len(v) for v in series if v is not None}
-    if len(lengths) > 1 or (dim is not None and lengths and lengths != {dim}):
-        raise ValueError(f"vectors of unequal length: {sorted(lengths | ({dim} if dim else set()))}")
-    width = lengths.pop() if lengths else (dim or 0)
-    out = np.zeros((len(series), width))
-    for i, v in enumerate(series):
-        if v is not None:
-            out[i] = v
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    there = vectors.is_valid().to_numpy(zero_copy_only=False)
+    lengths = set(pc.list_value_length(vectors).drop_null().unique().to_pylist()) | ({width} if width is not None else set())
+    if len(lengths) > 1:
+        raise ValueError(f"vectors of unequal length: {sorted(lengths)}")
+    out = np.zeros((len(vectors), lengths.pop() if lengths else 0))
+    if there.any():
+        out[there] = vectors.flatten().to_numpy(zero_copy_only=False).reshape(int(there.sum()), -1)
     return out
 
 
 def distances(q: np.ndarray, s: np.ndarray) -> np.ndarray:
     """Cosine distances, NaN where a norm is 0, clamped to [0, 2]."""
+    if not q.shape[1] or not s.shape[1]:  # a side on which every vector is NULL
+        return np.full((len(q), len(s)), np.nan)
     qn = np.sqrt(np.einsum("ij,ij->i", q, q))
     sn = np.sqrt(np.einsum("ij,ij->i", s, s))
     with np.errstate(invalid="ignore", divide="ignore"):
@@ -64,20 +74,6 @@ def order_key_col(d: Column) -> Column:
     return F.coalesce(F.floor(d / F.lit(TIE) + F.lit(0.5)).cast("long"), F.lit(int(_NULL_ORDER)))
 
 
-_PANDAS_TYPES = {T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64"}
-
-
-def empty_frame(schema: T.StructType) -> pd.DataFrame:
-    """A frame with no rows and the column types of ``schema``."""
-    return pd.DataFrame({f.name: pd.Series([], dtype=_PANDAS_TYPES.get(type(f.dataType), "object"))
-                         for f in schema.fields})
-
-
-def _width(*sides: pd.Series) -> int | None:
-    """Length of the first vector that any side has."""
-    return next((len(v) for side in sides for v in side if v is not None), None)
-
-
 def best_columns(order: np.ndarray, take: int) -> np.ndarray:
     """Per row, the columns of the ``take`` smallest keys in ascending order; ties go to the earlier column."""
     n = order.shape[1]
@@ -91,79 +87,138 @@ def best_columns(order: np.ndarray, take: int) -> np.ndarray:
     return unique.argsort(axis=1)
 
 
-def _blocks(n: int, size: int) -> int:
-    return max(1, math.ceil(n / size))
-
-
-def _replicate(df: DataFrame, own: str, other: str, key: str, own_blocks: int, other_blocks: int) -> DataFrame:
-    """Each row tagged with its own block and copied once per block of the other side."""
-    out = df.withColumn(own, F.pmod(F.xxhash64(key), F.lit(own_blocks)).cast("int"))
-    if other_blocks == 1:
-        return out.withColumn(other, F.lit(0))
-    return out.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+@dataclass
+class Side:
+    """Rows of one side of a search, in order of their keys."""
+
+    keys: pa.Array
+    vectors: np.ndarray
+    groups: np.ndarray | None
+
+    @staticmethod
+    def of(rows: pa.Table, width: int | None = None) -> Side:
+        rows = rows.sort_by("key").combine_chunks()
+        groups = rows.column("group").to_numpy(zero_copy_only=False) if "group" in rows.column_names else None
+        return Side(rows.column("key").combine_chunks(), matrix(rows.column("vector"), width), groups)
+
+    def width(self) -> int | None:
+        return self.vectors.shape[1] or None
+
+
+def _together(queries: Side, stored: Side) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Rows of both sides that may match: those of the same group, in slices."""
+    if queries.groups is None or stored.groups is None:
+        shared = [(np.arange(len(queries.keys)), np.arange(len(stored.keys)))]
+    else:
+        shared = [(np.flatnonzero(queries.groups == group), np.flatnonzero(stored.groups == group))
+                  for group in set(queries.groups) & set(stored.groups) - {None}]
+    for rows, columns in shared:
+        for a in range(0, len(rows), SLICE):
+            for b in range(0, len(columns), SLICE):
+                yield rows[a:a + SLICE], columns[b:b + SLICE]
+
+
+def _matches(queries: Side, stored: Side, k: int | None) -> Iterator[pa.Table]:
+    for rows, columns in _together(queries, stored):
+        apart = distances(queries.vectors[rows], stored.vectors[columns])
+        order = order_key(apart)
+        take = len(columns) if k is None else min(k, len(columns))
+        best = best_columns(order, take)
+        at = np.repeat(np.arange(len(rows)), take), best.ravel()
+        yield pa.table({"row": queries.keys.take(pa.array(rows[at[0]])), "key": stored.keys.take(pa.array(columns[at[1]])),
+                        "distance": apart[at], "order": order[at]})
+
+
+def _shortened(matches: list[pa.Table], k: int) -> pa.Table:
+    """The ``k`` best of each query's matches."""
+    rows = pa.concat_tables(matches).sort_by([("row", "ascending"), ("order", "ascending"), ("key", "ascending")])
+    keys = rows.column("row").to_numpy()
+    starts = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    place = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
+    return rows.filter(pa.array(place < k))
+
+
+def _nearest_of(queries: pa.Table, k: int | None) -> Callable:
+    """Passes stored rows by a block of queries."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, best = Side.of(queries), []
+        for batch in batches:
+            for found in _matches(block, Side.of(pa.table(batch), block.width()), k):
+                if k is None:
+                    yield from found.to_batches()
+                else:
+                    best = [_shortened([*best, found], k)]
+        for found in best:
+            yield from found.to_batches()
+    return each
+
+
+def _nearest_in(stored: pa.Table, k: int | None) -> Callable:
+    """Passes queries by a block of stored rows."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Side.of(stored)
+        for batch in batches:
+            found = list(_matches(Side.of(pa.table(batch), block.width()), block, k))
+            for part in found if k is None or not found else [_shortened(found, k)]:
+                yield from part.to_batches()
+    return each
+
+
+def pass_by_blocks(small: DataFrame, large: DataFrame, work: Callable[[pa.Table], Callable], schema: T.StructType, size: int = BLOCK) -> DataFrame:
+    """Runs ``work(block)`` over the rows of ``large``, for every block of at most about ``size`` rows of ``small``.
+
+    A block passes through the driver, so ``size`` bounds what it holds. With
+    several blocks, both sides and each block's result are stored, so nothing
+    is computed twice and a lost executor costs one block.
+    """
+    blocks = max(1, math.ceil(small.count() / size))
+    if blocks == 1:
+        return large.mapInArrow(work(small.toArrow()), schema)
+    split = store(small.withColumn("_block", F.pmod(F.monotonically_increasing_id(), F.lit(blocks))), "search_blocks")
+    large = store(large, "searched")
+    return reduce(DataFrame.unionByName, (
+        store(large.mapInArrow(work(split.where(F.col("_block") == block).drop("_block").toArrow()), schema), "matches") for block in range(blocks)))
 
 
-def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *,
-                 qid: str, qvec: str, sid: str, svec: str,
-                 q_block: int = 2048, s_block: int = 8192, dim: int | None = None) -> DataFrame:
+def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *, qid: str, qvec: str, sid: str, svec: str,
+                 within: str | None = None, block: int = BLOCK) -> DataFrame:
     """For every query, its ``k`` nearest stored rows (all rows when ``k`` is None).
 
-    Returns (qid, _row, sid, distance, _ord) where ``_ord`` is the grid
-    distance and ``_row`` tells apart queries that share an id.
+    With ``within``, a column of both sides, queries only meet stored rows that
+    have the same value there. Returns (qid, _row, sid, distance, _ord) where
+    ``_ord`` is the grid distance and ``_row`` tells apart queries that share
+    an id. Lists of several tasks are not merged yet.
     """
     if k is not None and k < 0:
         raise ValueError("k must not be negative")
-    q = queries.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qv"), F.monotonically_increasing_id().alias("_row"))
-    s = stored.select(F.col(sid).alias("_sid"), F.col(svec).alias("_sv"))
-    bq = _blocks(q.count(), q_block)
-    bk = _blocks(s.count(), s_block)
-    qr = _replicate(q, "_qb", "_sb", "_qid", bq, bk)
-    sr = _replicate(s, "_sb", "_qb", "_sid", bk, bq)
-    id_types = {f.name: f.dataType for f in q.schema.fields + s.schema.fields}
-    schema = T.StructType([
-        T.StructField(qid, id_types["_qid"]), T.StructField("_row", T.LongType()), T.StructField(sid, id_types["_sid"]),
-        T.StructField("distance", T.DoubleType()), T.StructField("_ord", T.LongType()),
-    ])
-    limit = k
-
-    def score(qpdf: pd.DataFrame, spdf: pd.DataFrame) -> pd.DataFrame:
-        if len(qpdf) == 0 or len(spdf) == 0 or limit == 0:
-            return empty_frame(schema)
-        spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
-        qm = _matrix(qpdf["_qv"], dim or _width(qpdf["_qv"], spdf["_sv"]))
-        sm = _matrix(spdf["_sv"], qm.shape[1])
-        d = distances(qm, sm)
-        g = order_key(d)
-        take = sm.shape[0] if limit is None else min(limit, sm.shape[0])
-        idx = best_columns(g, take)
-        rows = np.repeat(np.arange(len(qpdf)), take)
-        cols = idx.ravel()
-        dist = d[rows, cols]
-        return pd.DataFrame({
-            qid: qpdf["_qid"].to_numpy()[rows],
-            "_row": qpdf["_row"].to_numpy()[rows],
-            sid: spdf["_sid"].to_numpy()[cols],
-            "distance": dist,
-            "_ord": g[rows, cols],
-        })
-
-    return qr.groupBy("_qb", "_sb").cogroup(sr.groupBy("_qb", "_sb")).applyInPandas(score, schema)
-
-
-def nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, qvec: str,
-            sid: str, svec: str, **blocks) -> DataFrame:
+    group = [F.col(within).alias("group")] if within else []
+    # Rows are numbered once, as both the search and the join below use the numbers.
+    numbered = store(queries.select(F.col(qid).alias("_qid"), F.monotonically_increasing_id().alias("key"), F.col(qvec).alias("vector"), *group), "queries")
+    asked, held = numbered.drop("_qid"), stored.select(F.col(sid).alias("key"), F.col(svec).alias("vector"), *group)
+    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("key", held.schema["key"].dataType),
+                           T.StructField("distance", T.DoubleType()), T.StructField("order", T.LongType())])
+    if k == 0:
+        found = asked.sparkSession.createDataFrame([], schema)
+    elif asked.count() <= held.count():
+        found = pass_by_blocks(asked, held, lambda part: _nearest_of(part, k), schema, block)
+    else:
+        found = pass_by_blocks(held, asked, lambda part: _nearest_in(part, k), schema, block)
+    return found.join(numbered.select("_qid", F.col("key").alias("row")), "row").select(
+        F.col("_qid").alias(qid), F.col("row").alias("_row"), F.col("key").alias(sid), "distance", F.col("order").alias("_ord"))
+
+
+def nearest(queries: DataFrame, stored: DataFrame, k: int, *, qid: str, qvec: str, sid: str, svec: str, **options) -> DataFrame:
     """(qid, rank, sid, distance): each query row's ``k`` nearest stored rows, ranked from 1."""
-    hits = block_search(queries, stored, k, qid=qid, qvec=qvec, sid=sid, svec=svec, **blocks)
+    hits = block_search(queries, stored, k, qid=qid, qvec=qvec, sid=sid, svec=svec, **options)
     w = Window.partitionBy(qid, "_row").orderBy("_ord", sid)
     ranked = hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     return ranked.select(qid, F.col("rank").cast("int"), sid,
                          F.when(~F.isnan("distance"), F.col("distance")).alias("distance"))
 
 
-def all_distances(queries: DataFrame, stored: DataFrame, *, qid: str, qvec: str,
-                  sid: str, svec: str, **blocks) -> DataFrame:
+def all_distances(queries: DataFrame, stored: DataFrame, *, qid: str, qvec: str, sid: str, svec: str, **options) -> DataFrame:
     """(qid, sid, distance) for every pair of a query and a stored row."""
-    hits = block_search(queries, stored, None, qid=qid, qvec=qvec, sid=sid, svec=svec, **blocks)
+    hits = block_search(queries, stored, None, qid=qid, qvec=qvec, sid=sid, svec=svec, **options)
     return hits.select(qid, sid, F.when(~F.isnan("distance"), F.col("distance")).alias("distance"))
 
 
@@ -191,8 +246,24 @@ def render_context(questions: DataFrame, hits: DataFrame, *, qid: str, question:
                                   F.lit("\n\n"), body).alias("context")))
 
 
-def nearest_with_own_rank(queries: DataFrame, stored: DataFrame, *, qid: str, qvec: str, sid: str, svec: str,
-                          q_block: int = 2048, s_block: int = 8192) -> DataFrame:
+def _ranks_in(stored: pa.Table) -> Callable:
+    """Counts the rows of a block that rank ahead of each query's own row, and finds the block's best."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = Side.of(stored)
+        names = np.array(block.keys.to_pylist())
+        for batch in batches:
+            for start in range(0, batch.num_rows, SLICE):
+                rows = batch.slice(start, SLICE)
+                keys, own = np.array(rows.column("key").to_pylist()), rows.column("own").to_numpy()[:, None]
+                order = order_key(distances(matrix(rows.column("vector"), block.width()), block.vectors))
+                ahead = (order < own) | ((order == own) & (names[None, :] < keys[:, None]))
+                best = order.argmin(axis=1)
+                yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(ahead.sum(axis=1)), block.keys.take(pa.array(best)),
+                                                  pa.array(order[np.arange(len(best)), best])], ["key", "ahead", "best", "order"])
+    return each
+
+
+def nearest_with_own_rank(queries: DataFrame, stored: DataFrame, *, qid: str, qvec: str, sid: str, svec: str, block: int = BLOCK) -> DataFrame:
     """For queries that are themselves stored rows (``qid`` values among ``sid``): the rank of
     the query's own row, its distance, and the rank-1 row.
 
@@ -200,37 +271,11 @@ def nearest_with_own_rank(queries: DataFrame, stored: DataFrame, *, qid: str, qv
     the rows ranked ahead of it, so no block needs the others.
     """
     own = queries.join(stored.select(F.col(sid).alias(qid), F.col(svec).alias("_own_v")), qid)
-    own = own.withColumn("own_distance", cosine_distance(F.col(qvec), F.col("_own_v"))) \
-             .withColumn("_own_ord", order_key_col(F.col("own_distance")))
-    q = own.select(F.col(qid).alias("_qid"), F.col(qvec).alias("_qv"), "_own_ord", "own_distance")
-    s = stored.select(F.col(sid).alias("_sid"), F.col(svec).alias("_sv"))
-    bq = _blocks(q.count(), q_block)
-    bk = _blocks(s.count(), s_block)
-    qr = _replicate(q, "_qb", "_sb", "_qid", bq, bk)
-    sr = _replicate(s, "_sb", "_qb", "_sid", bk, bq)
-    types = {f.name: f.dataType for f in q.schema.fields + s.schema.fields}
-    schema = T.StructType([
-        T.StructField(qid, types["_qid"]), T.StructField("_ahead", T.LongType()),
-        T.StructField("_best", types["_sid"]), T.StructField("_best_ord", T.LongType()),
-    ])
-
-    def score(qpdf: pd.DataFrame, spdf: pd.DataFrame) -> pd.DataFrame:
-        if len(qpdf) == 0 or len(spdf) == 0:
-            return empty_frame(schema)
-        spdf = spdf.sort_values("_sid", kind="stable").reset_index(drop=True)
-        qm = _matrix(qpdf["_qv"], _width(qpdf["_qv"], spdf["_sv"]))
-        sm = _matrix(spdf["_sv"], qm.shape[1])
-        g = order_key(distances(qm, sm))
-        own_ord = qpdf["_own_ord"].to_numpy().astype(np.int64)[:, None]
-        sids = spdf["_sid"].to_numpy()
-        qids = qpdf["_qid"].to_numpy()
-        ahead = (g < own_ord) | ((g == own_ord) & (sids[None, :] < qids[:, None]))
-        best = g.argmin(axis=1)
-        return pd.DataFrame({qid: qids, "_ahead": ahead.sum(axis=1).astype(np.int64),
-                             "_best": sids[best], "_best_ord": g[np.arange(len(qids)), best]})
-
-    per_block = qr.groupBy("_qb", "_sb").cogroup(sr.groupBy("_qb", "_sb")).applyInPandas(score, schema)
-    merged = per_block.groupBy(qid).agg(
-        (F.sum("_ahead") + 1).cast("int").alias("own_rank"),
-        F.min_by("_best", F.struct("_best_ord", "_best")).alias("best_" + sid))
-    return merged.join(own.select(qid, "own_distance"), qid)
+    own = store(own.select(F.col(qid).alias("key"), F.col(qvec).alias("vector"), cosine_distance(F.col(qvec), F.col("_own_v")).alias("own_distance"))
+                .withColumn("own", order_key_col(F.col("own_distance"))), "own_distances")
+    held = stored.select(F.col(sid).alias("key"), F.col(svec).alias("vector"))
+    name = held.schema["key"].dataType
+    schema = T.StructType([T.StructField("key", name), T.StructField("ahead", T.LongType()), T.StructField("best", name), T.StructField("order", T.LongType())])
+    merged = pass_by_blocks(held, own.drop("own_distance"), _ranks_in, schema, block).groupBy("key").agg(
+        (F.sum("ahead") + 1).cast("int").alias("own_rank"), F.min_by("best", F.struct("order", "best")).alias("best_" + sid))
+    return merged.join(own.select("key", "own_distance"), "key").withColumnRenamed("key", qid)

@@ -370,6 +370,21 @@ def area_street_report(spark, tables_dir):
                          TB.survey_silver(spark, tables_dir), TB.questions(spark, tables_dir))
 
 
+def cell_text_search_by_area(spark, tables_dir):
+    """Answers each question that names areas of the city from the knowledge base's text about these areas only."""
+    named = A.named_areas(S.assign_cells(TB.read(spark, tables_dir, "addresses")))
+    asked = A.questions_naming(TB.questions(spark, tables_dir), named.select("area").distinct())
+    cells = named.where("h3_index is not null").select("area", "h3_index").distinct()
+    return C.nearest_chunks(asked, narrative_chunks(spark, tables_dir), cells)
+
+
+def answer_questions_daily(spark, tables_dir):
+    """Runs the question service over all days not yet answered; see :mod:`hexlore.plans.daily`."""
+    from hexlore.plans.daily import answer_by_day
+    return answer_by_day(spark, SE.source_folder(spark, "question_service", tables_dir),
+                         TB.observations(spark, tables_dir), TB.questions(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- history and lineage
 
 def _history(spark, tables_dir) -> tuple[DataFrame, str]:

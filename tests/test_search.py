@@ -30,7 +30,7 @@ def _frames(spark, rng, nq=37, ns=53, dim=6):
     return qs, ss, qdf, sdf
 
 
-@pytest.mark.parametrize("blocks", [{}, {"q_block": 5, "s_block": 7}])
+@pytest.mark.parametrize("blocks", [{}, {"block": 7}])
 @pytest.mark.parametrize("k", [1, 3, 60])
 def test_nearest_matches_brute_force(spark, blocks, k):
     rng = np.random.default_rng(7)
@@ -49,10 +49,27 @@ def test_nearest_matches_brute_force(spark, blocks, k):
             assert (d is None and wd is None) or abs(d - wd) < 1e-9
 
 
+@pytest.mark.parametrize("size", [3, 100])
+@pytest.mark.parametrize("more_queries", [True, False])
+def test_search_within_groups(spark, size, more_queries):
+    rng = np.random.default_rng(11)
+    qs, ss, qdf, sdf = _frames(spark, rng, nq=40 if more_queries else 12, ns=12 if more_queries else 40)
+    group = {r[0]: ["a", "b", None][i % 3] for rows in (qs, ss) for i, r in enumerate(rows)}
+    sides = [df.join(spark.createDataFrame([(r[0], group[r[0]]) for r in rows], f"{key} {kind}, part string"), key)
+             for df, rows, key, kind in ((qdf, qs, "qid", "bigint"), (sdf, ss, "sid", "string"))]
+    got = {}
+    for r in SR.nearest(*sides, 4, qid="qid", qvec="qv", sid="sid", svec="sv", within="part", block=size).orderBy("rank").collect():
+        got.setdefault(r.qid, []).append(r.sid)
+    want = {}
+    for part in ("a", "b"):
+        want |= brute(*([(i, np.array(v)) for i, v in rows if group[i] == part] for rows in (qs, ss)), 4)
+    assert got == {q: [sid for sid, _ in hits] for q, hits in want.items()}
+
+
 def test_all_pairs_and_zero_k(spark):
     rng = np.random.default_rng(3)
     qs, ss, qdf, sdf = _frames(spark, rng, nq=4, ns=5)
-    pairs = SR.all_distances(qdf, sdf, qid="qid", qvec="qv", sid="sid", svec="sv", q_block=2, s_block=3)
+    pairs = SR.all_distances(qdf, sdf, qid="qid", qvec="qv", sid="sid", svec="sv", block=2)
     assert pairs.count() == len(qs) * len(ss)
     assert SR.nearest(qdf, sdf, 0, qid="qid", qvec="qv", sid="sid", svec="sv").count() == 0
     with pytest.raises(ValueError):

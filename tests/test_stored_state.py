@@ -56,7 +56,7 @@ def test_repeated_query_ids_and_null_vectors(spark):
     stored = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(6)], "sid long, s array<double>")
     queries = spark.createDataFrame([(1, [1.0, 0.0]), (1, [0.0, 1.0])], "qid long, q array<double>")
     for block in (2, 100):
-        hits = SR.nearest(queries, stored, 3, qid="qid", qvec="q", sid="sid", svec="s", s_block=block).collect()
+        hits = SR.nearest(queries, stored, 3, qid="qid", qvec="q", sid="sid", svec="s", block=block).collect()
         assert sorted((r["rank"], r.sid) for r in hits) == [(1, 0), (1, 5), (2, 1), (2, 4), (3, 2), (3, 3)]
     nothing = queries.withColumn("q", F.lit(None).cast("array<double>"))
     hits = SR.all_distances(nothing, stored, qid="qid", qvec="q", sid="sid", svec="s").collect()
