@@ -32,7 +32,8 @@ from hexlore.session import stored as store
 TIE = 1e-9
 BLOCK = 8192  # rows of the smaller side that are sent to all tasks at a time
 SLICE = 2048  # rows of either side in one matrix product
-_NULL_ORDER = np.iinfo(np.int64).max
+_EXCLUDED = np.iinfo(np.int64).max
+_NULL_ORDER = _EXCLUDED - 1
 
 
 def matrix(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
@@ -80,7 +81,7 @@ def best_columns(order: np.ndarray, take: int) -> np.ndarray:
     if take == 1:
         return order.argmin(axis=1)[:, None]
     # Keys stay below 2**32 on the tie grid, so key and column fit one integer, which leaves no ties.
-    unique = np.minimum(order, 1 << 33) * n + np.arange(n)
+    unique = np.minimum(order, (1 << 33) + (order == _EXCLUDED)) * n + np.arange(n)
     if take < n:
         part = np.argpartition(unique, take - 1, axis=1)[:, :take]
         return np.take_along_axis(part, np.take_along_axis(unique, part, 1).argsort(axis=1), 1)
@@ -93,13 +94,13 @@ class Side:
 
     keys: pa.Array
     vectors: np.ndarray
-    groups: np.ndarray | None
+    more: dict[str, np.ndarray]  # columns that restrict which rows may match
 
     @staticmethod
     def of(rows: pa.Table, width: int | None = None) -> Side:
         rows = rows.sort_by("key").combine_chunks()
-        groups = rows.column("group").to_numpy(zero_copy_only=False) if "group" in rows.column_names else None
-        return Side(rows.column("key").combine_chunks(), matrix(rows.column("vector"), width), groups)
+        more = {name: rows.column(name).to_numpy() for name in rows.column_names if name not in ("key", "vector")}
+        return Side(rows.column("key").combine_chunks(), matrix(rows.column("vector"), width), more)
 
     def width(self) -> int | None:
         return self.vectors.shape[1] or None
@@ -107,11 +108,11 @@ class Side:
 
 def _together(queries: Side, stored: Side) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of both sides that may match: those of the same group, in slices."""
-    if queries.groups is None or stored.groups is None:
-        shared = [(np.arange(len(queries.keys)), np.arange(len(stored.keys)))]
+    if "group" in queries.more:
+        a, b = queries.more["group"], stored.more["group"]
+        shared = [(np.flatnonzero(a == group), np.flatnonzero(b == group)) for group in set(a) & set(b) - {None}]
     else:
-        shared = [(np.flatnonzero(queries.groups == group), np.flatnonzero(stored.groups == group))
-                  for group in set(queries.groups) & set(stored.groups) - {None}]
+        shared = [(np.arange(len(queries.keys)), np.arange(len(stored.keys)))]
     for rows, columns in shared:
         for a in range(0, len(rows), SLICE):
             for b in range(0, len(columns), SLICE):
@@ -122,9 +123,14 @@ def _matches(queries: Side, stored: Side, k: int | None) -> Iterator[pa.Table]:
     for rows, columns in _together(queries, stored):
         apart = distances(queries.vectors[rows], stored.vectors[columns])
         order = order_key(apart)
+        if "at" in queries.more:
+            moment = queries.more["at"][rows, None]
+            order[(moment <= stored.more["after"][columns]) | (moment > stored.more["until"][columns])] = _EXCLUDED
         take = len(columns) if k is None else min(k, len(columns))
         best = best_columns(order, take)
         at = np.repeat(np.arange(len(rows)), take), best.ravel()
+        if "at" in queries.more:
+            at = tuple(side[order[at] < _EXCLUDED] for side in at)
         yield pa.table({"row": queries.keys.take(pa.array(rows[at[0]])), "key": stored.keys.take(pa.array(columns[at[1]])),
                         "distance": apart[at], "order": order[at]})
 
@@ -181,20 +187,24 @@ def pass_by_blocks(small: DataFrame, large: DataFrame, work: Callable[[pa.Table]
 
 
 def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *, qid: str, qvec: str, sid: str, svec: str,
-                 within: str | None = None, block: int = BLOCK) -> DataFrame:
+                 within: str | None = None, during: tuple[str, str, str] | None = None, block: int = BLOCK) -> DataFrame:
     """For every query, its ``k`` nearest stored rows (all rows when ``k`` is None).
 
     With ``within``, a column of both sides, queries only meet stored rows that
-    have the same value there. Returns (qid, _row, sid, distance, _ord) where
-    ``_ord`` is the grid distance and ``_row`` tells apart queries that share
-    an id. Lists of several tasks are not merged yet.
+    have the same value there. ``during`` names whole-number columns: the time
+    of a query, and two of stored rows, which it meets if its time lies after
+    the first and not after the second (NULL: no end). Returns (qid, _row, sid,
+    distance, _ord) where ``_ord`` is the grid distance and ``_row`` tells apart
+    queries that share an id. Lists of several tasks are not merged yet.
     """
     if k is not None and k < 0:
         raise ValueError("k must not be negative")
     group = [F.col(within).alias("group")] if within else []
+    at = [F.col(during[0]).cast("long").alias("at")] if during else []
+    valid = [F.col(during[1]).cast("long").alias("after"), F.coalesce(F.col(during[2]), F.lit(1 << 62)).cast("long").alias("until")] if during else []
     # Rows are numbered once, as both the search and the join below use the numbers.
-    numbered = store(queries.select(F.col(qid).alias("_qid"), F.monotonically_increasing_id().alias("key"), F.col(qvec).alias("vector"), *group), "queries")
-    asked, held = numbered.drop("_qid"), stored.select(F.col(sid).alias("key"), F.col(svec).alias("vector"), *group)
+    numbered = store(queries.select(F.col(qid).alias("_qid"), F.monotonically_increasing_id().alias("key"), F.col(qvec).alias("vector"), *group, *at), "queries")
+    asked, held = numbered.drop("_qid"), stored.select(F.col(sid).alias("key"), F.col(svec).alias("vector"), *group, *valid)
     schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("key", held.schema["key"].dataType),
                            T.StructField("distance", T.DoubleType()), T.StructField("order", T.LongType())])
     if k == 0:

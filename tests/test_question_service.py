@@ -18,11 +18,12 @@ def _tokens(text):
 
 def _nearest(vector, chunks):
     """The nearest of (cell, chunk number, vector), by plain comparison with every chunk."""
-    def place(chunk):
-        norm = np.linalg.norm(vector) * np.linalg.norm(chunk[2])
-        apart = round(min(max(1 - vector @ chunk[2] / norm, 0), 2), 9) if norm else 9
-        return apart, chunk[0], chunk[1]
-    return min(map(place, chunks))[1:] if chunks else None
+    if not chunks:
+        return None
+    held = np.array([chunk[2] for chunk in chunks])
+    norms = np.linalg.norm(held, axis=1) * np.linalg.norm(vector)
+    apart = np.where(norms > 0, np.round(np.clip(1 - held @ vector / np.where(norms > 0, norms, 1), 0, 2), 9), 9)
+    return min((d, *chunk[:2]) for d, chunk in zip(apart, chunks, strict=True))[1:]
 
 
 def _chunks(rows):
@@ -94,8 +95,13 @@ def _rebuilt(spark, feed, asked):
 
 
 def test_each_day_is_answered_from_earlier_deliveries(spark, feed, asked):
+    want = _rebuilt(spark, feed, asked)
+    assert _answers(daily.answer_by_day(spark, fresh_folder(spark, "service"), feed, asked)) == want
+    # The same, when each day is a run of its own.
     root = fresh_folder(spark, "service")
-    assert _answers(daily.answer_by_day(spark, root, feed, asked)) == _rebuilt(spark, feed, asked)
+    for day in (3, 4, 10):
+        found = _answers(daily.answer_by_day(spark, root, feed, asked, until=day, step=1))
+        assert found == [row for row in want if row[0] < {3: 3, 4: 4, 10: 8}[day]]
 
 
 def test_a_stopped_day_is_repeated_and_nothing_else(spark, feed, asked, monkeypatch):
@@ -104,17 +110,16 @@ def test_a_stopped_day_is_repeated_and_nothing_else(spark, feed, asked, monkeypa
 
     def failing(*args):
         calls.append(args)
-        if len(calls) in (2, 4):  # after the knowledge base of that day was stored
+        if len(calls) in (2, 4):  # after that step's knowledge base was stored
             raise RuntimeError("stopped")
         return search(*args)
 
     monkeypatch.setattr(C, "nearest_chunks", failing)
     for _ in range(2):
         with pytest.raises(RuntimeError):
-            daily.answer_by_day(spark, root, feed, asked)
-    assert _answers(daily.answer_by_day(spark, root, feed, asked)) == clean
-    days = [r.day for r in spark.read.parquet(f"{root}/done").collect()]
-    assert sorted(days) == sorted(set(days)) and len(days) == 7
+            daily.answer_by_day(spark, root, feed, asked, step=2)
+    assert _answers(daily.answer_by_day(spark, root, feed, asked, step=3)) == clean
+    assert sorted(r.day for r in spark.read.parquet(f"{root}/done").collect()) == [2, 5, 10]
     before = len(calls)
     assert _answers(daily.answer_by_day(spark, root, feed, asked)) == clean and len(calls) == before
 
