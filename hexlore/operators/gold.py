@@ -135,9 +135,13 @@ def check_knowledge_base(kb: DataFrame, dim: int = E.DIM) -> DataFrame:
     )
 
 
-def write_knowledge_base(kb: DataFrame, path: str) -> bool:
-    """Writes the knowledge base as Parquet at ``path``, replacing it; False (and untouched) when empty."""
-    if kb.isEmpty():
+def write_knowledge_base(kb: DataFrame, path: str, silver: DataFrame | None = None) -> bool:
+    """Writes the knowledge base as Parquet at ``path``, replacing it; False (and untouched) when it would be empty.
+
+    It is empty if ``silver``, the rows it is made of, is. Without them, the
+    first cells have to be built to find out.
+    """
+    if (kb if silver is None else silver).isEmpty():
         return False
     kb.write.mode("overwrite").parquet(path)
     return True

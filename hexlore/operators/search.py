@@ -170,6 +170,20 @@ def _nearest_in(stored: pa.Table, k: int | None) -> Callable:
     return each
 
 
+def best_matches(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """Finds the ``k`` best matches within a group of queries and stored rows."""
+    def of(queries: pa.Table, stored: pa.Table) -> pa.Table:
+        asked = Side.of(queries.select(["key", "vector"]))
+        found = list(_matches(asked, Side.of(stored.select(["key", "vector"]), asked.width()), k))
+        return _shortened(found, k) if found else pa.table({"row": pa.array([], pa.int64()), "key": stored.column("key").slice(0, 0),
+                                                            "distance": pa.array([], pa.float64()), "order": pa.array([], pa.int64())})
+    return of
+
+
+def match_schema(key: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("row", T.LongType()), T.StructField("key", key), T.StructField("distance", T.DoubleType()), T.StructField("order", T.LongType())])
+
+
 def pass_by_blocks(small: DataFrame, large: DataFrame, work: Callable[[pa.Table], Callable], schema: T.StructType, size: int = BLOCK) -> DataFrame:
     """Runs ``work(block)`` over the rows of ``large``, for every block of at most about ``size`` rows of ``small``.
 
@@ -205,8 +219,7 @@ def block_search(queries: DataFrame, stored: DataFrame, k: int | None, *, qid: s
     # Rows are numbered once, as both the search and the join below use the numbers.
     numbered = store(queries.select(F.col(qid).alias("_qid"), F.monotonically_increasing_id().alias("key"), F.col(qvec).alias("vector"), *group, *at), "queries")
     asked, held = numbered.drop("_qid"), stored.select(F.col(sid).alias("key"), F.col(svec).alias("vector"), *group, *valid)
-    schema = T.StructType([T.StructField("row", T.LongType()), T.StructField("key", held.schema["key"].dataType),
-                           T.StructField("distance", T.DoubleType()), T.StructField("order", T.LongType())])
+    schema = match_schema(held.schema["key"].dataType)
     if k == 0:
         found = asked.sparkSession.createDataFrame([], schema)
     elif asked.count() <= held.count():

@@ -19,8 +19,7 @@ from hexlore.functions.h3cells import _check_res, h3_cell, valid_point
 from hexlore.sources.feeds import check_feed, invalid_reason, point_columns
 
 ROAD = "highway"
-# Partition values lose empty text, so tables are laid out by this normal form and keep the class as delivered.
-ROAD_KEY = "road_class"
+QUOTE = '"'  # put before an empty road class in partition values, which cannot tell it from NULL
 
 
 @dataclass
@@ -55,9 +54,15 @@ def silver_rows(bronze: DataFrame, res: int = 8, road: str = ROAD) -> DataFrame:
     return bronze.where(valid_point(lat, lon)).withColumn("h3_index", h3_cell(lat, lon, res))
 
 
-def with_road_key(rows: DataFrame, road: str = ROAD) -> DataFrame:
-    """Adds the key that Silver tables are partitioned by: the road class trimmed and in lower case."""
-    return rows.withColumn(ROAD_KEY, F.nullif(F.lower(F.trim(road)), F.lit("")))
+def by_road_class(rows: DataFrame, road: str = ROAD) -> DataFrame:
+    """Rows as they are stored under partitions of the road class; ``as_delivered`` turns the class back."""
+    marked = (F.col(road) == "") | F.col(road).startswith(QUOTE)
+    return rows.withColumn(road, F.when(marked, F.concat(F.lit(QUOTE), road)).otherwise(F.col(road)))
+
+
+def as_delivered(stored: DataFrame, road: str = ROAD) -> DataFrame:
+    """Stored rows with their road class as delivered; filters on it still read only the partitions they need."""
+    return stored.withColumn(road, F.when(F.col(road).startswith(QUOTE), F.substring(road, 2, 1 << 30)).otherwise(F.col(road)))
 
 
 def rejected_rows(bronze: DataFrame) -> DataFrame:
@@ -120,7 +125,8 @@ def build_silver(spark: SparkSession, bronze: DataFrame, table: str, location: s
     obs = Observation("silver_counts")
     counted = bronze.observe(obs, F.count(F.lit(1)).alias("read"),
                              F.count_if(valid_point(lat, lon)).alias("kept"))
-    write_table(with_road_key(silver_rows(counted, res, road), road), table, location, [ROAD_KEY])
+    # Rebalancing gives each road class files of a useful size, and large classes several.
+    write_table(by_road_class(silver_rows(counted, res, road), road).hint("rebalance", road), table, location, [road])
     metrics = obs.get
     report.rows_read, report.rows_kept = int(metrics["read"]), int(metrics["kept"])
     report.rows_dropped = report.rows_read - report.rows_kept
@@ -132,5 +138,7 @@ def build_silver(spark: SparkSession, bronze: DataFrame, table: str, location: s
 
 def read_table(spark: SparkSession, table: str, columns: list[str] | None = None) -> DataFrame:
     """The table's current rows, optionally in a given column order."""
-    df = spark.table(quote(table)).drop(ROAD_KEY)
+    df = spark.table(quote(table))
+    if ROAD in df.columns:
+        df = as_delivered(df)
     return df.select(*columns) if columns else df

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from hexlore import session as SE
 from hexlore.functions import encoder as E
@@ -217,21 +218,28 @@ def narrative_token_overflow(spark, tables_dir):
 
 # ---------------------------------------------------------------- Gold
 
-def _write_gold(spark, kb: DataFrame, name: str = "knowledge_base") -> DataFrame:
-    path = SE.fresh_folder(spark, "gold", name)
-    if not G.write_knowledge_base(kb, path):
+def _write_gold(spark, silver: DataFrame, name: str = "knowledge_base") -> DataFrame:
+    path, kb = SE.fresh_folder(spark, "gold", name), G.build_gold(silver)
+    if not G.write_knowledge_base(kb, path, silver):
         return kb.limit(0)
     return G.read_knowledge_base(spark, path)
 
 
 def build_gold(spark, tables_dir):
-    return _write_gold(spark, TB.gold(spark, tables_dir))
+    """The knowledge base of the stored Silver table."""
+    return _write_gold(spark, build_silver(spark, tables_dir))
 
 
 def export_knowledge_base(spark, tables_dir):
-    path = SE.job_folder(spark, "gold", "export")
-    G.write_knowledge_base(TB.gold(spark, tables_dir), path)
-    return G.read_knowledge_base(spark, path)
+    """Writes the knowledge base to the folder that search jobs read; without Silver rows the one there stays."""
+    path, silver = SE.job_folder(spark, "gold", "export"), TB.silver(spark, tables_dir)
+    kb = G.build_gold(silver)
+    if G.write_knowledge_base(kb, path, silver):
+        return G.read_knowledge_base(spark, path)
+    try:
+        return G.read_knowledge_base(spark, path)
+    except AnalysisException:  # nothing has been exported yet
+        return kb.limit(0)
 
 
 def narrative_chunks(spark, tables_dir):
@@ -251,7 +259,7 @@ def knowledge_base_checks(spark, tables_dir):
 
 def build_gold_all_feeds(spark, tables_dir):
     merged = feeds.merge_feeds(TB.silver(spark, tables_dir), TB.survey_silver(spark, tables_dir))
-    return _write_gold(spark, G.build_gold(merged), "all_feeds")
+    return _write_gold(spark, merged, "all_feeds")
 
 
 def run_silver_then_gold(spark, tables_dir):
@@ -267,7 +275,8 @@ def run_silver_then_gold(spark, tables_dir):
 # ---------------------------------------------------------------- search
 
 def _kb(spark, tables_dir) -> DataFrame:
-    return build_gold(spark, tables_dir)
+    """A stored knowledge base to search, made without storing Silver on the way."""
+    return _write_gold(spark, TB.silver(spark, tables_dir))
 
 
 def _search(spark, kb: DataFrame, questions: DataFrame, k: int) -> DataFrame:
@@ -405,18 +414,18 @@ def read_silver_as_of(spark, tables_dir, batch: int = AS_OF_BATCH):
 
 def search_as_of_batch(spark, tables_dir, batch: int = AS_OF_BATCH):
     history, _ = _history(spark, tables_dir)
-    kb = _write_gold(spark, G.build_gold(H.as_of(history, batch)), "as_of")
+    kb = _write_gold(spark, H.as_of(history, batch), "as_of")
     return _search(spark, kb, TB.questions(spark, tables_dir), 1)
 
 
 def gold_changes_between_batches(spark, tables_dir, old: int = AS_OF_BATCH, new: int = LATER_BATCH):
     history, _ = _history(spark, tables_dir)
-    return H.changed_cells(H.as_of(history, old), H.as_of(history, new))
+    return H.changed_cells(history, old, new)
 
 
 def trace_lineage(spark, tables_dir):
     history, _ = _history(spark, tables_dir)
-    kb = _write_gold(spark, G.build_gold(history), "lineage")
+    kb = _write_gold(spark, history, "lineage")
     hits = _search(spark, kb, TB.questions(spark, tables_dir), 1)
     return H.lineage(hits, history, ["query_id", "rank"])
 
@@ -462,11 +471,11 @@ def explain_documents_search(spark, tables_dir):
 
 
 def approx_semantic_search(spark, tables_dir, k: int = 10):
-    from hexlore.operators.approx_search import approx_nearest
-    docs = _doc_vectors(spark, tables_dir)
-    items = TB.read(spark, tables_dir, "benchmark").select(
-        "item_id", E.hashing_vector(F.col("text")).alias("q"))
-    return approx_nearest(items, docs, k, qid="item_id", qvec="q", sid="doc_id", svec="embedding")
+    """Near neighbours of the benchmark questions among documents, from an index of vector clusters."""
+    from hexlore.operators.approx_search import build_index, probe_index
+    index = build_index(embed_documents(spark, tables_dir), sid="doc_id", svec="embedding")
+    items = TB.read(spark, tables_dir, "benchmark").select("item_id", E.hashing_vector(F.col("text")).alias("q"))
+    return probe_index(index, items, k, qid="item_id", qvec="q", sid="doc_id")
 
 
 def cosine_distances(spark, tables_dir):

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hexlore.functions import encoder as E
-from hexlore.operators import gold as G
 from hexlore.operators import silver as S
 from hexlore.sources import feeds
 
@@ -40,11 +39,6 @@ def survey_silver(spark, tables_dir) -> DataFrame:
     return S.silver_rows(survey_points(spark, tables_dir))
 
 
-def gold(spark, tables_dir) -> DataFrame:
-    """The knowledge base of the observation feed."""
-    return G.build_gold(silver(spark, tables_dir))
-
-
 def question_vectors(spark, tables_dir) -> DataFrame:
     q = questions(spark, tables_dir)
     return q.select("query_id", "query_text", E.hashing_vector(F.col("query_text")).alias("embedding"))

@@ -19,7 +19,7 @@ def _feed(spark, rows):
 
 
 def test_road_classes_are_kept_as_delivered(spark):
-    roads = ["", None, " footway", "PRIMARY", "primary"]
+    roads = ["", None, " footway", "cycleway ", "PRIMARY", "primary", "\"", "\"a", "a/b=c%"]
     bronze = _feed(spark, [(1, 47.05, 8.3, road) for road in roads])
     S.build_silver(spark, bronze, "roads_as_delivered", fresh_folder(spark, "roads"))
     got = [r.highway for r in S.read_table(spark, "roads_as_delivered").orderBy("obs_id").collect()]
@@ -61,3 +61,27 @@ def test_repeated_query_ids_and_null_vectors(spark):
     nothing = queries.withColumn("q", F.lit(None).cast("array<double>"))
     hits = SR.all_distances(nothing, stored, qid="qid", qvec="q", sid="sid", svec="s").collect()
     assert len(hits) == 12 and all(r.distance is None for r in hits)
+
+
+def test_road_class_filters_read_their_partition_only(spark):
+    S.build_silver(spark, _feed(spark, [(1, 47.05, 8.3, road) for road in ("a", "b", "", None)]), "roads_filtered", fresh_folder(spark, "roads"))
+    for road in ("a", ""):
+        rows = S.read_table(spark, "roads_filtered").where(F.col("highway") == road)
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert rows.count() == 1 and "PartitionFilters: []" not in plan and "highway" in plan.split("PartitionFilters")[1]
+
+
+def test_changed_cells_between_two_states(spark):
+    # Cell by cell: only old, changed, the same in another order, only new, and a repeated sentence that lost its copy.
+    bronze = _feed(spark, [(1, 47.0, 8.3, "a"), (1, 47.1, 8.3, "a"), (2, 47.1, 8.3, "b"), (2, 47.2, 8.3, "c"), (3, 47.3, 8.3, "d")])
+    history = H.history_rows(bronze)
+    sentences = {}
+    for r in H.G.with_sentences(history).collect():
+        sentences.setdefault(r.h3_index, []).append((r.run_id, r.descriptive_text))
+    for old, new in ((1, 2), (2, 3), (3, 1), (2, 2)):
+        want = set()
+        for cell, rows in sentences.items():
+            a, b = (sorted(text for run, text in rows if run <= state) for state in (old, new))
+            if a != b:
+                want.add((cell, "added" if not a else "removed" if not b else "changed", len(a), len(b)))
+        assert {tuple(r) for r in H.changed_cells(history, old, new).collect()} == want
