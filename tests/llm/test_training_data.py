@@ -18,7 +18,7 @@ from hexlore.llm import repeated_passages
 from hexlore.llm.additive_model import Training, fit
 from hexlore.llm.chat_format import format_turns, parse, render, summarise_formatted, unescape
 from hexlore.llm.chunk_ids import bpe_ids, piece_ids
-from hexlore.llm.embedding_links import link_embeddings
+from hexlore.llm.embedding_links import buckets, hashing_for, link_embeddings, most_differing, sketches
 from hexlore.llm.licences import find_licences, known_digests
 from hexlore.llm.licence_texts import COMPLETE, MIT
 from hexlore.llm.packing import Capacity, pack_pieces, place_lengths
@@ -188,6 +188,23 @@ def test_linked_embeddings(spark):
     assert link_embeddings(rows.limit(0)).count() == 0
 
 
+def test_close_vectors_are_found_in_tables_of_any_size():
+    random_state = np.random.default_rng(4)
+    one, other = random_state.normal(size=(2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (one * other).sum(axis=1, keepdims=True) * one
+    close = 0.95 * one + np.sqrt(1 - 0.95 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    apart = np.bitwise_count(sketches(one, 7) ^ sketches(close, 7)).sum(axis=1)
+    assert apart.max() <= most_differing(0.95)
+    sizes = []
+    for rows in (4000, 10 ** 6, 10 ** 8):
+        hashing = hashing_for(rows, 64)
+        a, b = buckets(one, hashing), buckets(close, hashing)
+        assert np.mean([np.isin(x, y).any() for x, y in zip(a, b, strict=True)]) >= 0.998
+        sizes.append(rows / 128 ** hashing.axes)
+    assert max(sizes) <= 16  # unrelated vectors in a bucket
+
+
 def test_rows_that_repeat_an_id_lose_only_what_repeats(spark):
     chance = random.Random(4)
     a, b, c, d = (" ".join(chance.choices([f"w{i}" for i in range(3000)], k=100)) for _ in range(4))
