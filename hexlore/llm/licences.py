@@ -1,7 +1,7 @@
 """Licence scans: entire texts looked up by canonical digest.
 
-A text is brought to a canonical form: lower case, without copyright lines and
-punctuation, with equivalent spellings made equal. The digest of that form is
+A text is brought to a canonical form: lower case, without copyright lines, the
+licence's name above it and punctuation, with equivalent spellings made equal. The digest of that form is
 joined to the digests of known licences. What is looked up is a whole document,
 and each of its lines, since licence notices are usually one line.
 """
@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from hexlore.llm.licence_texts import KNOWN
 
 COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*(copyright\s*(\(c\)|©|\d|by\s)|\(c\)\s*\d|©|all rights reserved).*$"
+# Lines above a licence's own words: its name, and who holds the rights, however that is put. Further down, a sentence may wrap before "copyright".
+TITLE = r'(?:the )?(?:mit|isc|(?:(?:new|modified|simplified) )?bsd(?: (?:zero|[0-3])[- ]clause)?(?: "\w+"(?: or "\w+")?)?) licen[cs]e(?: \((?:mit|isc|bsd)\))?'
+HEADING = rf"^(?:[^\p{{L}}\n]*+(?:{TITLE}[^\p{{L}}\n]*+|(?:copyright|all rights reserved)\b.*+)?+\n){{1,40}}"
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense",
     "organisation": "organization", "organisations": "organizations", "authorised": "authorized",
@@ -25,7 +28,8 @@ SPELLINGS = {
 
 def canonical(text: Column) -> Column:
     """Canonical form of a text: words of letters and digits, separated by single spaces."""
-    words = F.regexp_replace(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " "), r"[^\p{L}\p{N}]+", " ")
+    terms = F.regexp_replace(F.regexp_replace(F.lower(text), HEADING, ""), COPYRIGHT_LINE, " ")
+    words = F.regexp_replace(terms, r"[^\p{L}\p{N}]+", " ")
     words = F.concat(F.lit(" "), F.trim(words), F.lit(" "))
     for spelling, usual in SPELLINGS.items():
         words = F.replace(words, F.lit(f" {spelling} "), F.lit(f" {usual} "))

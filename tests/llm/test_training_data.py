@@ -20,7 +20,7 @@ from hexlore.llm.chat_format import format_turns, parse, render, summarise_forma
 from hexlore.llm.chunk_ids import bpe_ids, piece_ids
 from hexlore.llm.embedding_links import buckets, hashing_for, link_embeddings, most_differing, sketches
 from hexlore.llm.licences import find_licences, known_digests
-from hexlore.llm.licence_texts import COMPLETE, MIT
+from hexlore.llm.licence_texts import COMPLETE, KNOWN, MIT
 from hexlore.llm.packing import Capacity, pack_pieces, place_lengths
 from hexlore.llm.repeated_passages import remove_repeats, run_hashes, word_hashes
 from hexlore.llm.repetition import repetition_profile
@@ -276,6 +276,14 @@ def test_chat_turns_read_back(spark):
     assert (found[0].loss_chars, found[0].n_turns, found[1].n_turns) == (len(loss), len(texts) + 1, 1)
 
 
+def test_repeated_runs_reject_by_themselves(spark):
+    # Made up: fresh words between copies of one line of six words, which cover two fifths of the text.
+    text = " ".join(f"{' '.join(f'w{i}x{j}' for j in range(9))} one line that comes again often" for i in range(30))
+    fresh = " ".join(f"w{i}" for i in range(400))
+    rows = _documents(spark, [text, fresh]).select("doc_id", repetition_profile(F.col("text")).alias("p")).orderBy("doc_id").select("p.*").collect()
+    assert [(r.base_failed, r.kept) for r in rows] == [(False, False), (False, True)]
+
+
 def test_licences(spark):
     british = "Copyright (c) 2020 A. Person\n\n" + MIT.lower().replace("sublicense", "sublicence").replace(",", " ;")
     texts = [british, "x\nReleased under the MIT licence\ny\n", "MIT", None, "", "some text\n  LICENSED under CC BY-NC 4.0 "]
@@ -284,6 +292,15 @@ def test_licences(spark):
     assert [r.notices for r in rows] == [[], ["MIT"], [], [], [], ["CC-BY-NC-4.0"]]
 
 
+def test_licence_headings_do_not_matter(spark):
+    isc = dict(KNOWN)["ISC"]
+    terms = MIT.removeprefix("MIT License\n\n")
+    headings = ["The MIT License (MIT)\n\nCopyright (c) 2020 A. Person\n\n", "Copyright The Example Authors\n\n", "\n" * 30, "MIT Licence\n===\nCopyright A. Person\nAll rights reserved\n"]
+    texts = [heading + terms for heading in headings] + [isc, "The ISC License\n\nCopyright A. Person\n" + isc, "Copyright law\n\n" + terms.replace("free of charge", ""), "MIT License", "\n" * 50_000 + "x"]
+    rows = find_licences(_documents(spark, texts), known_digests(spark)).orderBy("doc_id").collect()
+    assert [r.licence for r in rows] == ["MIT"] * 4 + ["ISC"] * 2 + [None] * 3
+
+
 def test_complete_licences(spark):
     assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0"} <= set(COMPLETE)
     names = sorted(COMPLETE)
