@@ -1,14 +1,17 @@
-"""H3 cell ids for tables of points.
+"""H3 cell ids of points.
 
-The point-to-cell steps are the standard ones: nearest icosahedron face,
-gnomonic projection, rounding to the hexagon lattice, one aperture-7 step per
-level recording a digit, base-cell lookup and rotation into the base cell's
-frame. They run as NumPy over whole Arrow batches inside an iterator pandas
-UDF, so Spark splits the work across tasks and no per-row Python runs.
+A point on the sphere is a vector. Seen from the centre of the icosahedron
+face closest to it, its place in the hexagon lattice of a resolution is two
+ratios of dot products. The lattice point then climbs to one of the 122 base
+cells, two levels at a time: two levels make the lattice seven times coarser,
+so the remainders of its coordinates by 7 name both digits of the id.
+
+The arithmetic is a small NumPy function over Arrow batches. As a native
+expression it gives the same ids, but takes five times as long.
 
 The validity test is a native Spark predicate, so a filter on it reaches the
 Parquet scan. Callers filter on :func:`valid_point` rather than on the cell
-id: a filter on the id would make Spark evaluate the UDF twice.
+id: a filter on the id would make Spark compute it twice.
 """
 
 from __future__ import annotations
@@ -23,65 +26,7 @@ from pyspark.sql.functions import pandas_udf
 
 from hexlore.functions import h3grid as G
 
-_FACE_LAT = np.array([g[0] for g in G.FACE_CENTER_GEO])
-_FACE_LNG = np.array([g[1] for g in G.FACE_CENTER_GEO])
-_FACE_XYZ = np.array([G.face_xyz(f) for f in range(20)])
-_FACE_AZ = np.array(G.FACE_AXIS_AZ)
-_TWO_PI = 2 * np.pi
-
-# (face, i, j, k) -> base cell * 16 + rotation * 2 + clockwise flag; -1 where unused.
-_LOOKUP = np.full(20 * 27, -1, dtype=np.int64)
-for (_f, _i, _j, _k), (_bc, _rot, _cw) in G.TABLES.lookup.items():
-    _LOOKUP[_f * 27 + _i * 9 + _j * 3 + _k] = _bc * 16 + _rot * 2 + int(_cw)
-_PENTAGON = np.array([b in G.TABLES.pentagons for b in range(122)])
-
-
-def _rotation_table() -> np.ndarray:
-    """Digit after n counter-clockwise turns, at [n, digit]; 7 stays 7."""
-    out = np.zeros((6, 8), dtype=np.int64)
-    for n in range(6):
-        for d in range(8):
-            x = d
-            if d < 7:
-                for _ in range(n):
-                    x = G.ROTATE_CCW[x]
-            out[n, d] = x
-    return out
-
-
-def _leading_turns() -> np.ndarray:
-    """Total ccw turns of a pentagon index, at [cw flag, base rotation, leading digit].
-
-    Turning a pentagon index skips the deleted k digit whenever the leading
-    digit lands on it, so the total turn depends only on the leading digit,
-    the base cell's rotation and whether the face is clockwise-offset.
-    """
-    out = np.zeros((2, 6, 7), dtype=np.int64)
-    for cw in (0, 1):
-        for rot in range(6):
-            for lead in range(7):
-                pre = (5 if cw else 1) if lead == G.K_DIGIT else 0
-                d = lead
-                for _ in range(pre):
-                    d = G.ROTATE_CCW[d]
-                total = pre
-                for _ in range(rot):
-                    d = G.ROTATE_CCW[d]
-                    total += 1
-                    if d == G.K_DIGIT:
-                        d = G.ROTATE_CCW[d]
-                        total += 1
-                out[cw, rot, lead] = total % 6
-    return out
-
-
-_ROT = _rotation_table()
-_PENT_TURNS = _leading_turns()
-
-
-def _pos_angle(a: np.ndarray) -> np.ndarray:
-    a = np.where(a < 0, a + _TWO_PI, a)
-    return np.where(a >= _TWO_PI, a - _TWO_PI, a)
+NEIGHBOURS = ((1, 0), (1, 1), (0, 1), (-1, 0), (-1, -1), (0, -1))
 
 
 def _check_res(res) -> None:
@@ -89,159 +34,117 @@ def _check_res(res) -> None:
         raise ValueError(f"H3 resolution must be an integer in 0..15, got {res!r}")
 
 
-def valid_mask(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
-    """NumPy twin of :func:`valid_point`, NaN standing for NULL."""
-    with np.errstate(invalid="ignore"):
-        return np.isfinite(lat) & np.isfinite(lon) & (np.abs(lat) <= 90.0) & (np.abs(lon) <= 180.0)
-
-
-def geo_to_face_ijk(lat_deg: np.ndarray, lon_deg: np.ndarray, res: int):
-    """Nearest face and lattice coordinates (i, j, k) at ``res`` of valid points."""
-    lon_deg = np.where(lon_deg == -180.0, 180.0, lon_deg)  # one meridian, one spelling
-    la = lat_deg * G.DEG_TO_RAD
-    ln = lon_deg * G.DEG_TO_RAD
-    xyz = np.stack([np.cos(la) * np.cos(ln), np.cos(la) * np.sin(ln), np.sin(la)], axis=1)
-    d2 = ((xyz[:, None, :] - _FACE_XYZ[None, :, :]) ** 2).sum(axis=2)
-    face = np.argmin(d2, axis=1)
-    sqd = d2[np.arange(len(face)), face]
-    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
-    az = np.arctan2(np.cos(la) * np.sin(ln - flng),
-                    np.cos(flat) * np.sin(la) - np.sin(flat) * np.cos(la) * np.cos(ln - flng))
-    theta = _pos_angle(_FACE_AZ[face] - _pos_angle(az))
-    r = np.arccos(np.clip(1.0 - sqd / 2, -1.0, 1.0))
-    if res % 2 == 1:
-        theta = _pos_angle(theta - G.AP7_ROT_RADS)
-    rr = np.tan(r) / G.RES0_U_GNOMONIC
-    for _ in range(res):
-        rr = rr * G.SQRT7
-    small = r < G.EPSILON
-    hx = np.where(small, 0.0, rr * np.cos(theta))
-    hy = np.where(small, 0.0, rr * np.sin(theta))
-    i, j, k = _hex2d_to_ijk(hx, hy)
-    return face, i, j, k
-
-
-def _hex2d_to_ijk(hx: np.ndarray, hy: np.ndarray):
-    x2 = np.abs(hy) * G.RSIN60
-    x1 = np.abs(hx) + x2 / 2.0
-    m1 = np.floor(x1).astype(np.int64)
-    m2 = np.floor(x2).astype(np.int64)
-    r1 = x1 - m1
-    r2 = x2 - m2
-    lo = r1 < 0.5
-    third = lo & (r1 < 1.0 / 3.0)
-    mid = ~lo & (r1 < 2.0 / 3.0)
-    i = np.where(third, m1,
-        np.where(lo, np.where(((1.0 - r1) <= r2) & (r2 < 2.0 * r1), m1 + 1, m1),
-        np.where(mid, np.where(((2.0 * r1 - 1.0) < r2) & (r2 < (1.0 - r1)), m1, m1 + 1), m1 + 1)))
-    j = np.where(third, np.where(r2 < (1.0 + r1) / 2.0, m2, m2 + 1),
-        np.where(lo | mid, np.where(r2 < (1.0 - r1), m2, m2 + 1),
-                 np.where(r2 < r1 / 2.0, m2, m2 + 1)))
-    # fold across the axes for the other quadrants: x < 0 mirrors i, y < 0 mirrors j
-    i = np.where(hx < 0.0, j - i, i)
-    neg_y = hy < 0.0
-    i = np.where(neg_y, i - j, i)
-    j = np.where(neg_y, -j, j)
-    m = np.minimum(np.minimum(i, j), 0)
-    return i - m, j - m, -m
-
-
-def face_ijk_to_cell(face: np.ndarray, i: np.ndarray, j: np.ndarray, k: np.ndarray, res: int) -> np.ndarray:
-    """Packed 64-bit H3 ids of lattice points; -1 where no base cell matches."""
-    n = len(face)
-    digits = np.full((n, G.MAX_RES), 7, dtype=np.int64)
-    for r in range(res - 1, -1, -1):
-        a, b = i - k, j - k
-        if (r + 1) % 2 == 1:
-            pi = np.floor(((a * 3 - b) * 2 + 7) / 14.0).astype(np.int64)
-            pj = np.floor(((a + b * 2) * 2 + 7) / 14.0).astype(np.int64)
-        else:
-            pi = np.floor(((a * 2 + b) * 2 + 7) / 14.0).astype(np.int64)
-            pj = np.floor(((b * 3 - a) * 2 + 7) / 14.0).astype(np.int64)
-        m = np.minimum(np.minimum(pi, pj), 0)
-        qi, qj, qk = pi - m, pj - m, -m
-        if (r + 1) % 2 == 1:
-            ci, cj, ck = qi * 3 + qj, qj * 3 + qk, qi + qk * 3
-        else:
-            ci, cj, ck = qi * 3 + qk, qi + qj * 3, qj + qk * 3
-        ei, ej, ek = i - ci, j - cj, k - ck
-        m = np.minimum(np.minimum(ei, ej), ek)
-        digits[:, r] = (ei - m) * 4 + (ej - m) * 2 + (ek - m)
-        i, j, k = qi, qj, qk
-    in_range = (i <= 2) & (j <= 2) & (k <= 2) & (i >= 0) & (j >= 0) & (k >= 0)
-    key = np.where(in_range, face * 27 + i * 9 + j * 3 + k, 0)
-    code = np.where(in_range, _LOOKUP[key], -1)
-    bc = np.where(code >= 0, code >> 4, 0)
-    rot = (code >> 1) % 8
-    cw = code % 2
-    lead = np.zeros(n, dtype=np.int64)
-    for r in range(res - 1, -1, -1):
-        d = digits[:, r]
-        lead = np.where(d != 0, d, lead)
-    turns = np.where(_PENTAGON[bc], _PENT_TURNS[cw, np.minimum(rot, 5), lead], rot)
-    turns = np.where(code >= 0, turns, 0)
-    digits = _ROT[turns[:, None], digits]
-    h = (np.int64(1) << 59) + (np.int64(res) << 52) + (bc << 45)
-    for r in range(G.MAX_RES):
-        h = h + (digits[:, r] << (3 * (G.MAX_RES - 1 - r)))
-    return np.where(code >= 0, h, -1)
+def _climbs() -> np.ndarray:
+    """Climbs of two levels from the lattice points (a, b) with a and b below 7, at 7 * a + b: the point reached and both digits."""
+    # Climbing a level applies one of these matrices, divides by 7 and rounds; the other one leads back.
+    even, odd = np.array([[2, 1], [-1, 3]]), np.array([[3, -1], [1, 2]])
+    out = []
+    for a in range(7):
+        for b in range(7):
+            at, digits = np.array([a, b]), 0
+            for unit, up, down in ((1, even, odd), (8, odd, even)):
+                above = np.rint(up @ at / 7).astype(int)
+                i, j = at - down @ above
+                at, digits = above, digits + unit * int(4 * i + 2 * j - 7 * min(i, j, 0))
+            out.append((*at, digits))
+    return np.array(out).T
+
+
+def _pentagon_turns(clockwise: bool, rotation: int, lead: int) -> int:
+    """Turns of an id below a pentagon, which has no cells in direction k: a turn that leads there goes on."""
+    turns = 0 if lead != G.K_DIGIT else 5 if clockwise else 1
+    for _ in range(turns):
+        lead = G.ROTATE_CCW[lead]
+    for _ in range(rotation):
+        for _ in range(2 if G.ROTATE_CCW[lead] == G.K_DIGIT else 1):
+            lead, turns = G.ROTATE_CCW[lead], turns + 1
+    return turns % 6
+
+
+def _base_cells() -> tuple[np.ndarray, np.ndarray]:
+    """Base cell * 32 + way to turn, by face and point (i, j, k) as a number of base 3; turns by way and leading digit."""
+    ways = [(r,) * 7 for r in range(6)] + [tuple(_pentagon_turns(cw, r, lead) for lead in range(7)) for cw in (False, True) for r in range(6)]
+    pentagons, lookup = G.base_cells()
+    cells = np.zeros(20 * 27, np.int64)
+    for (face, i, j, k), (cell, turns, clockwise) in lookup.items():
+        cells[face * 27 + i * 9 + j * 3 + k] = cell * 32 + turns + (6 + 6 * clockwise if cell in pentagons else 0)
+    return cells, np.array(ways)
+
+
+_CLIMBS = _climbs()
+_BASE_CELLS, _TURNS = _base_cells()
+_TURNED = [np.arange(7)]  # the digits after 0 to 5 turns
+for _ in range(5):
+    _TURNED.append(np.array(G.ROTATE_CCW)[_TURNED[-1]])
+_TURNED = np.array(_TURNED)
+
+
+def vectors(lat: np.ndarray, lon: np.ndarray) -> np.ndarray:
+    """Vectors of points in degrees."""
+    la, lo = np.radians(lat), np.radians(np.where(lon == -180.0, 180.0, lon))  # one meridian, one spelling
+    return np.stack([np.cos(la) * np.cos(lo), np.cos(la) * np.sin(lo), np.sin(la)], axis=1)
+
+
+def lattice_points(points: np.ndarray, res: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Nearest face of each vector, and its lattice point (a, b) there."""
+    centre, a_step, b_step = G.face_axes(res)
+    heights = points @ centre.T
+    face = np.argmax(heights, axis=1)
+    at = points / heights[np.arange(len(face)), face][:, None]
+    # Steps have length 1 / scale and are 120 degrees apart, so these are u = 2a - b and v = 2b - a.
+    # A cell's borders lie at whole numbers of u, v and u + v.
+    twice = 2 / (a_step[0] @ a_step[0])
+    u, v = (twice * np.einsum("nd,nd->n", at, step[face]) for step in (a_step, b_step))
+    both = np.floor(u + v)
+    return face, *(np.floor((np.floor(w) + both + 2) / 3).astype(np.int64) for w in (u, v))
+
+
+def cells_of_vectors(points: np.ndarray, res: int) -> np.ndarray:
+    """Packed 64-bit ids of the cells that vectors point to."""
+    face, a, b = lattice_points(points, res)
+    if res % 2:  # start at the point's centre child, whose digit is dropped again
+        a, b = 3 * a - b, a + 2 * b
+    digits = np.zeros(len(a), np.int64)
+    for n in range((res + 1) // 2):
+        up_a, up_b, two = _CLIMBS[:, a % 7 * 7 + b % 7]
+        a, b, digits = a // 7 + up_a, b // 7 + up_b, digits + (two << 6 * n)
+    each = [digits >> 3 * (n + res % 2) & 7 for n in range(res)]
+    lead = np.zeros(len(a), np.int64)
+    for digit in each:
+        lead = np.where(digit > 0, digit, lead)
+    low = np.minimum(np.minimum(a, b), 0)
+    base = _BASE_CELLS[face * 27 + (a - low) * 9 + (b - low) * 3 - low]
+    turns, unused = _TURNS[base % 32, lead], G.MAX_RES - res
+    ids = (1 << 59) + (res << 52) + (base // 32 << 45) + 8 ** unused - 1
+    for n, digit in enumerate(each):
+        ids += _TURNED[turns, digit] << 3 * (n + unused)
+    return ids
 
 
 def cells_of_points(lat: np.ndarray, lon: np.ndarray, res: int) -> np.ndarray:
-    """Packed H3 ids of points in degrees; -1 for invalid points."""
+    """Packed ids of the cells of points in degrees; -1 for invalid points."""
     _check_res(res)
-    lat = np.asarray(lat, dtype=np.float64)
-    lon = np.asarray(lon, dtype=np.float64)
-    ok = valid_mask(lat, lon)
-    out = np.full(len(lat), -1, dtype=np.int64)
-    if ok.any():
-        face, i, j, k = geo_to_face_ijk(lat[ok], lon[ok], res)
-        out[ok] = face_ijk_to_cell(face, i, j, k, res)
-    return out
-
-
-def face_ijk_to_geo(face: np.ndarray, i: np.ndarray, j: np.ndarray, k: np.ndarray, res: int):
-    """Latitude and longitude in degrees of lattice points of a face at ``res``."""
-    a, b = i - k, j - k
-    x = a - b * 0.5
-    y = b * G.SQRT3_2
-    r = np.sqrt(x * x + y * y)
-    for _ in range(res):
-        r = r / G.SQRT7
-    r = np.arctan(r * G.RES0_U_GNOMONIC)
-    theta = np.arctan2(y, x)
-    if res % 2 == 1:
-        theta = _pos_angle(theta + G.AP7_ROT_RADS)
-    az = _pos_angle(_FACE_AZ[face] - theta)
-    flat, flng = _FACE_LAT[face], _FACE_LNG[face]
-    sinlat = np.sin(flat) * np.cos(r) + np.cos(flat) * np.sin(r) * np.cos(az)
-    lat = np.arcsin(np.clip(sinlat, -1.0, 1.0))
-    sinlng = np.sin(az) * np.sin(r) / np.cos(lat)
-    coslng = (np.cos(r) - np.sin(flat) * np.sin(lat)) / np.cos(flat) / np.cos(lat)
-    lng = flng + np.arctan2(sinlng, coslng)
-    lng = np.arctan2(np.sin(lng), np.cos(lng))
-    return np.degrees(lat), np.degrees(lng)
-
-
-# the six unit steps of the hexagon lattice, as (i, j, k)
-UNIT_STEPS = ((0, 0, 1), (0, 1, 0), (0, 1, 1), (1, 0, 0), (1, 0, 1), (1, 1, 0))
+    with np.errstate(invalid="ignore"):
+        valid = (np.abs(lat) <= 90.0) & (np.abs(lon) <= 180.0)
+    ids = np.full(len(lat), -1, np.int64)
+    ids[valid] = cells_of_vectors(vectors(lat[valid], lon[valid]), res)
+    return ids
 
 
 def neighbour_cells_of_points(lat: np.ndarray, lon: np.ndarray, res: int) -> np.ndarray:
-    """Ids of the six cells around the cell of each point, shape (n, 6).
+    """Ids of the six cells around the cell of each valid point, shape (n, 6).
 
-    Each neighbour is the cell holding the centre of the adjacent lattice
-    point on the point's face; near a pentagon two steps can land in one
-    cell, so callers deduplicate.
+    Each is the cell at the centre of an adjacent lattice point of the point's
+    face, wherever on the sphere that lies. Beside a pentagon two can be one.
     """
-    face, i, j, k = geo_to_face_ijk(np.asarray(lat, float), np.asarray(lon, float), res)
-    out = np.empty((len(face), 6), dtype=np.int64)
-    for s, (di, dj, dk) in enumerate(UNIT_STEPS):
-        ni, nj, nk = i + di, j + dj, k + dk
-        m = np.minimum(np.minimum(ni, nj), nk)
-        glat, glng = face_ijk_to_geo(face, ni - m, nj - m, nk - m, res)
-        out[:, s] = cells_of_points(glat, glng, res)
-    return out
+    centre, a_step, b_step = G.face_axes(res)
+
+    def at(face: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return centre[face] + a[:, None] * a_step[face] + b[:, None] * b_step[face]
+
+    # A cell may reach over an edge, so steps start on the face that holds its centre.
+    face, a, b = lattice_points(at(*lattice_points(vectors(lat, lon), res)), res)
+    return np.stack([cells_of_vectors(at(face, a + i, b + j), res) for i, j in NEIGHBOURS], axis=1)
 
 
 def _cell_udf(res: int):
@@ -258,9 +161,10 @@ def _neighbours_udf(res: int):
     @pandas_udf("array<long>")
     def neighbour_ids(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for lat, lon in batches:
-            ids = neighbour_cells_of_points(lat.to_numpy(dtype=float, na_value=np.nan),
-                                            lon.to_numpy(dtype=float, na_value=np.nan), res)
-            yield pd.Series([sorted({int(x) for x in row if x >= 0}) for row in ids])
+            points = [c.to_numpy(dtype=float, na_value=np.nan) for c in (lat, lon)]
+            valid = cells_of_points(*points, res) >= 0
+            near = iter(neighbour_cells_of_points(*(c[valid] for c in points), res))
+            yield pd.Series([sorted({int(x) for x in next(near)}) if ok else None for ok in valid])
     return neighbour_ids
 
 

@@ -1,31 +1,22 @@
 """Geometry of the H3 hexagonal grid, derived at import time.
 
-H3 places an icosahedron on the sphere and lays an aperture-7 hexagon
-hierarchy on each of its twenty faces. Only two published tables are needed
-to reproduce cell ids: the centre of every face and the azimuth of each
-face's i axis. Everything else -- the 122 base cells, their numbering, the
-home face of each base cell, the lookup from a face position to a base cell
-and its rotation, and the pentagon offsets -- follows from those by the rules
-documented in :func:`_derive`.
-
-Nothing here touches Spark; :mod:`hexlore.functions.h3cells` turns the
-tables into native column expressions.
+H3 places an icosahedron on the sphere and lays a hierarchy of hexagons on
+each of its faces. Only two published tables are needed to reproduce cell ids:
+the centre of every face and the azimuth of its i axis. The 122 base cells and
+how each is seen from each face follow from them.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-from dataclasses import dataclass
+
+import numpy as np
 
 # Numeric constants of the H3 grid definition.
-SQRT7 = 2.6457513110645905905016157536392604257102
-RSIN60 = 1.1547005383792515290182975610039149112953  # 1 / sin(60 deg)
-SQRT3_2 = 0.8660254037844386467637231707529361834714  # sin(60 deg)
-RES0_U_GNOMONIC = 0.38196601125010500003  # (3 - sqrt 5) / 2
-AP7_ROT_RADS = 0.333473172251832115336090755351601070065900389  # asin(sqrt(3/28))
-EPSILON = 1e-16
-DEG_TO_RAD = 0.017453292519943295
+SQRT7 = 7 ** 0.5
+SQRT3_2 = 0.75 ** 0.5  # sin(60 deg)
+RES0_U_GNOMONIC = (3 - 5 ** 0.5) / 2
+AP7_ROT_RADS = np.arcsin((3 / 28) ** 0.5)
 MAX_RES = 15
 
 # H3 icosahedron face centres as (latitude, longitude) in radians, faces 0-19.
@@ -66,177 +57,81 @@ FACE_AXIS_AZ = (
 
 # Digits: 0 centre, 1 k, 2 j, 3 jk, 4 i, 5 ik, 6 ij; 7 marks an unused level.
 ROTATE_CCW = (0, 5, 3, 1, 6, 4, 2)
-ROTATE_CW = (0, 3, 6, 2, 5, 1, 4)
 K_DIGIT = 1
 
 
-def face_xyz(face: int) -> tuple[float, float, float]:
-    lat, lng = FACE_CENTER_GEO[face]
-    return (math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat))
-
-
-def _vec(lat: float, lng: float) -> tuple[float, float, float]:
-    return (math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat))
-
-
-def _pos_angle(a: float) -> float:
-    t = a + 2 * math.pi if a < 0 else a
-    if a >= 2 * math.pi:
-        t -= 2 * math.pi
-    return t
-
-
-def _azimuth(p1, p2) -> float:
-    return math.atan2(
-        math.cos(p2[0]) * math.sin(p2[1] - p1[1]),
-        math.cos(p1[0]) * math.sin(p2[0])
-        - math.sin(p1[0]) * math.cos(p2[0]) * math.cos(p2[1] - p1[1]),
-    )
-
-
-def _az_distance(p1, az: float, dist: float):
-    az = _pos_angle(az)
-    s = math.sin(p1[0]) * math.cos(dist) + math.cos(p1[0]) * math.sin(dist) * math.cos(az)
-    lat = math.asin(max(-1.0, min(1.0, s)))
-    if abs(abs(lat) - math.pi / 2) < 1e-12:
-        return (math.copysign(math.pi / 2, lat), 0.0)
-    sl = math.sin(az) * math.sin(dist) / math.cos(lat)
-    cl = (math.cos(dist) - math.sin(p1[0]) * math.sin(lat)) / math.cos(p1[0]) / math.cos(lat)
-    lng = p1[1] + math.atan2(sl, cl)
-    return (lat, math.atan2(math.sin(lng), math.cos(lng)))
-
-
-def _geo_to_hex2d_on_face(lat: float, lng: float, face: int):
-    """Resolution-0 gnomonic coordinates of a point in a face's plane."""
-    v, c = _vec(lat, lng), face_xyz(face)
-    sqd = sum((a - b) ** 2 for a, b in zip(v, c))
-    r = math.acos(1 - sqd / 2)
-    if r < EPSILON:
-        return (0.0, 0.0)
-    theta = _pos_angle(FACE_AXIS_AZ[face] - _pos_angle(_azimuth(FACE_CENTER_GEO[face], (lat, lng))))
-    r = math.tan(r) / RES0_U_GNOMONIC
-    return (r * math.cos(theta), r * math.sin(theta))
-
-
-def _hex2d_to_geo(x: float, y: float, face: int):
-    """Inverse of the resolution-0 gnomonic projection of a face."""
-    r = math.hypot(x, y)
-    if r < EPSILON:
-        return FACE_CENTER_GEO[face]
-    theta = _pos_angle(FACE_AXIS_AZ[face] - math.atan2(y, x))
-    return _az_distance(FACE_CENTER_GEO[face], theta, math.atan(r * RES0_U_GNOMONIC))
-
+def face_axes(res: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Vectors of the 20 faces: their centres, and one step along the lattice axes a and b of ``res``.
 
-def ijk_to_hex2d(i: int, j: int, k: int) -> tuple[float, float]:
-    a, b = i - k, j - k
-    return (a - 0.5 * b, b * SQRT3_2)
-
-
-def _arc(a, b) -> float:
-    va, vb = _vec(*a), _vec(*b)
-    return math.acos(max(-1.0, min(1.0, sum(x * y for x, y in zip(va, vb)))))
-
-
-@dataclass(frozen=True)
-class GridTables:
-    base_cell_centers: tuple  # (lat, lng) radians of the 122 base cells, by number
-    home: tuple  # (face, (i, j, k)) home position of each base cell
-    pentagons: frozenset
-    # (face, i, j, k) -> (base cell, ccw 60-degree rotations, clockwise-offset flag)
-    lookup: dict
-
-
-# A face position (i, j, k) at resolution 0; at most one coordinate is 0 after
-# normalisation and none exceeds 2.
-FACE_POSITIONS = tuple(p for p in itertools.product(range(3), repeat=3) if min(p) == 0)
-_INSIDE = ((0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 0), (0, 1, 1), (1, 0, 1),
-           (2, 0, 0), (0, 2, 0), (0, 0, 2))
-_VERTEX_WEDGE = {(2, 0, 0): 3, (0, 2, 0): 5, (0, 0, 2): 6}  # digit pointing into the face
-_DIGIT_ANGLE = {4: 0, 6: 60, 2: 120, 3: 180, 1: 240, 5: 300}
-_ANGLE_DIGIT = {v: k for k, v in _DIGIT_ANGLE.items()}
-
-
-def _pent_rotate(d: int) -> int:
-    d = ROTATE_CCW[d]
-    return ROTATE_CCW[d] if d == K_DIGIT else d
-
-
-def _derive() -> GridTables:
-    """Derive the base-cell tables from the face geometry.
-
-    Rules, each checked against published cell ids and the cell count
-    2 + 120 * 7**res of a dense global sample:
-
-    * A base cell is a resolution-0 lattice point on or inside a face
-      triangle: a face centre, three inner points, three edge midpoints
-      shared with a neighbour face, and three vertices shared by five faces
-      (the pentagons).
-    * Base cells are numbered by the latitude of their centre, north first.
-    * The home face of an edge cell is the face where it sits at (1, 1, 0),
-      else the lower face number; a pentagon's is the lowest face where it
-      sits at (2, 0, 0).
-    * The rotation from a face's frame to the home frame is measured in the
-      home face's plane and rounded to 60 degrees. Around a pentagon the
-      lattice lacks its k wedge, so the rotation counts pentagon steps that
-      skip the k digit.
-    * A pentagon is clockwise-offset on the faces where it sits at (0, 2, 0).
+    The axes are 120 degrees apart; (i, j, k) is the point a = i - k, b = j - k.
+    """
+    lat, lng = np.array(FACE_CENTER_GEO).T
+    centre = np.stack([np.cos(lat) * np.cos(lng), np.cos(lat) * np.sin(lng), np.sin(lat)], axis=1)
+    north = np.stack([-np.sin(lat) * np.cos(lng), -np.sin(lat) * np.sin(lng), np.cos(lat)], axis=1)
+    east = np.stack([-np.sin(lng), np.cos(lng), np.zeros(20)], axis=1)
+    # Azimuths turn clockwise; the lattice of odd levels is turned once more.
+    turn = np.array(FACE_AXIS_AZ)[:, None] - (AP7_ROT_RADS if res % 2 else 0.0)
+    x, y = np.cos(turn) * north + np.sin(turn) * east, np.sin(turn) * north - np.cos(turn) * east
+    unit = RES0_U_GNOMONIC / SQRT7 ** res
+    return centre, x * unit, (y * SQRT3_2 - x / 2) * unit
+
+
+# Base cells lie at these points (i, j, k) of a face: its centre, three inside, three on edges, three at corners.
+_INSIDE = ((0, 0, 0), (1, 0, 0), (0, 1, 0), (0, 0, 1), (1, 1, 0), (0, 1, 1), (1, 0, 1), (2, 0, 0), (0, 2, 0), (0, 0, 2))
+_CORNERS = {(2, 0, 0): 3, (0, 2, 0): 5, (0, 0, 2): 6}  # with the digit that points into the face
+_DIGIT_AT_ANGLE = {0: 4, 60: 6, 120: 2, 180: 3, 240: 1, 300: 5}
+
+
+def base_cells() -> tuple[frozenset, dict]:
+    """The base cells that are pentagons, and what each face sees at each point.
+
+    The latter maps (face, i, j, k) to the base cell, the turns of 60 degrees
+    from the face's frame to the cell's, and whether the cell is a pentagon
+    that is turned clockwise there. Base cells are numbered from north to
+    south. A cell's frame is that of the face that has it at (1, 1, 0), or at
+    (2, 0, 0) if it is a pentagon, with the lowest number.
     """
-    clusters: list[dict] = []
-    for f in range(20):
-        for p in _INSIDE:
-            g = _hex2d_to_geo(*ijk_to_hex2d(*p), f)
-            for c in clusters:
-                if _arc(c["g"], g) < 1e-6:
-                    c["m"].append((f, p))
-                    break
-            else:
-                clusters.append({"g": g, "m": [(f, p)]})
-    if len(clusters) != 122:
-        raise AssertionError(f"grid geometry gives {len(clusters)} base cells, not 122")
-    clusters.sort(key=lambda c: -c["g"][0])
-    pentagons = frozenset(n for n, c in enumerate(clusters) if len(c["m"]) == 5)
-    home = []
-    for c in clusters:
-        m = c["m"]
-        if len(m) == 5:
-            cand = [x for x in m if x[1] == (2, 0, 0)]
-        elif len(m) == 2:
-            cand = [x for x in m if x[1] == (1, 1, 0)] or m
-        else:
-            cand = m
-        home.append(min(cand))
-    cw_offset = {b: {f for f, p in clusters[b]["m"] if p == (0, 2, 0)} for b in pentagons}
+    centre, a_step, b_step = face_axes(0)
+
+    def towards(face: int, i: float, j: float, k: float) -> np.ndarray:
+        v = centre[face] + (i - k) * a_step[face] + (j - k) * b_step[face]
+        return v / np.linalg.norm(v)
+
+    def angle(face: int, start: np.ndarray, end: np.ndarray) -> float:
+        """Direction from one vector to another in a face's plane, in degrees from its i axis."""
+        a, b = (v / (v @ centre[face]) for v in (start, end))
+        x = a_step[face]
+        y = np.cross(centre[face], x)
+        return np.degrees(np.arctan2((b - a) @ y, (b - a) @ x)) % 360
+
+    cells: list[tuple[np.ndarray, list]] = []
+    for face, point in itertools.product(range(20), _INSIDE):
+        v = towards(face, *point)
+        seen = next((at for w, at in cells if v @ w > 1 - 1e-10), None)
+        if seen is None:
+            cells.append((v, seen := []))
+        seen.append((face, point))
+    cells.sort(key=lambda c: -c[0][2])
+    vectors = np.array([v for v, _ in cells])
+    pentagons = frozenset(n for n, (_, at) in enumerate(cells) if len(at) == 5)
+    home = [min([x for x in at if x[1] == ((2, 0, 0) if len(at) == 5 else (1, 1, 0))] or at) for _, at in cells]
 
     lookup = {}
-    for f in range(20):
-        for p in FACE_POSITIONS:
-            pt = ijk_to_hex2d(*p)
-            g = _hex2d_to_geo(*pt, f)
-            bc = min(range(122), key=lambda n: _arc(clusters[n]["g"], g))
-            hf, hp = home[bc]
-            if bc in pentagons and f != hf and p in _VERTEX_WEDGE:
-                vx, vy = ijk_to_hex2d(*hp)
-                cx, cy = _geo_to_hex2d_on_face(*FACE_CENTER_GEO[f], hf)
-                ang = math.degrees(math.atan2(cy - vy, cx - vx)) % 360
-                steps = round(((ang - 180) % 360) / 72)
-                target = _ANGLE_DIGIT[(180 + 60 * (steps + 1)) % 360]
-                d, rot = _VERTEX_WEDGE[p], 0
-                while d != target:
-                    d, rot = _pent_rotate(d), rot + 1
-            elif f == hf:
-                rot = 0
-            else:
-                g1 = _hex2d_to_geo(pt[0] + 1e-4, pt[1], f)
-                a = _geo_to_hex2d_on_face(*g, hf)
-                b = _geo_to_hex2d_on_face(*g1, hf)
-                rot = round((math.degrees(math.atan2(b[1] - a[1], b[0] - a[0])) % 360) / 60) % 6
-            lookup[(f,) + p] = (bc, rot, f in cw_offset.get(bc, ()))
-    return GridTables(
-        base_cell_centers=tuple(c["g"] for c in clusters),
-        home=tuple(home),
-        pentagons=pentagons,
-        lookup=lookup,
-    )
-
-
-TABLES = _derive()
+    for face, point in itertools.product(range(20), itertools.product(range(3), repeat=3)):
+        if min(point):
+            continue
+        v = towards(face, *point)
+        cell = int(np.argmax(vectors @ v))
+        own, turns = home[cell][0], 0
+        if cell in pentagons and face != own and point in _CORNERS:
+            # Five faces meet, so they lie 72 degrees apart, and turns pass over the missing direction k.
+            steps = round(((angle(own, v, centre[face]) - 180) % 360) / 72)
+            digit, target = _CORNERS[point], _DIGIT_AT_ANGLE[(240 + 60 * steps) % 360]
+            while digit != target:
+                digit, turns = ROTATE_CCW[digit], turns + 1
+                if digit == K_DIGIT:
+                    digit = ROTATE_CCW[digit]
+        elif face != own:
+            turns = round(angle(own, v, towards(face, point[0] + 1e-4, *point[1:])) / 60) % 6
+        lookup[(face, *point)] = cell, turns, cell in pentagons and (face, (0, 2, 0)) in cells[cell][1]
+    return pentagons, lookup

@@ -1,6 +1,10 @@
+from collections import Counter
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from hexlore.functions import h3cells, h3grid
 from hexlore.operators.heavy import heavy_hitters
 from hexlore.plans import jobs
 
@@ -79,3 +83,35 @@ def test_history_as_of_and_rerun(spark, odd):
     assert hist.where(F.col("run_id") != F.col("batch_id")).count() == 0
     asof = jobs.read_silver_as_of(spark, odd)
     assert asof.count() == sv.where("batch_id <= 30").count()
+
+
+def _sphere(n):
+    points = np.random.default_rng(5).normal(size=(n, 3))
+    return points / np.linalg.norm(points, axis=1)[:, None]
+
+
+def test_cells_cover_the_sphere():
+    points = _sphere(200_000)
+    for res in (0, 1, 2):
+        assert len(set(h3cells.cells_of_vectors(points, res))) == 2 + 120 * 7 ** res
+
+
+def test_neighbours_are_the_cells_across_the_borders():
+    # Around a corner of the icosahedron, where a pentagon lies and five lattices meet.
+    corner = h3grid.face_axes(0)[0][0] + 2 * h3grid.face_axes(0)[1][0]
+    corner /= np.linalg.norm(corner)
+    for res in (7, 8):
+        unit = np.linalg.norm(h3grid.face_axes(res)[1][0])
+        near = corner + (_sphere(200_000) * np.random.default_rng(6).uniform(0, 3, (200_000, 1))) * unit
+        own = h3cells.cells_of_vectors(near, res)
+        beyond = h3cells.cells_of_vectors(near + _sphere(200_000)[::-1] * unit / 50, res)
+        borders = Counter(frozenset(pair) for pair in zip(own[own != beyond], beyond[own != beyond], strict=True))
+        lat, lon = np.degrees(np.arcsin(near[:, 2] / np.linalg.norm(near, axis=1))), np.degrees(np.arctan2(near[:, 1], near[:, 0]))
+        inner = np.linalg.norm(near - corner, axis=1) < unit
+        checked = set()
+        for cell, found in zip(own[inner], h3cells.neighbour_cells_of_points(lat[inner], lon[inner], res), strict=True):
+            if cell not in checked:
+                want = {other for pair, n in borders.items() if cell in pair and n > 20 for other in pair} - {cell}
+                assert set(found) == want
+                checked.add(cell)
+        assert len(checked) >= 6  # the pentagon and the cells around it
