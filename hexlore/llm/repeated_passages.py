@@ -198,9 +198,14 @@ def remove_repeats(documents: DataFrame, window: int = 20) -> DataFrame:
     but they do not remove each other's words. Rows without a ``doc_id`` lose
     only what repeats inside them.
     """
-    # A row is known by its doc_id and its text, so that parts of one document stay apart.
-    given = documents.select(*(name for name in documents.columns if name.lower() not in ("text", "n_words", "n_removed", "starts", "_key")),
-                             F.col("text").cast("binary").alias("text"), F.xxhash64("text").alias("_key"))
+    # A row is known by its doc_id and, where several texts share that, by its text too, so that parts of one document stay apart.
+    text_key = F.xxhash64("text")
+    parted = stored(documents.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).agg(F.min(text_key).alias("_a"), F.max(text_key).alias("_b"))
+                    .where("_a != _b").select("_id"), "documents_in_parts")
+    plain = documents.select(*(name for name in documents.columns if name.lower() not in ("text", "n_words", "n_removed", "starts", "_key", "_id")),
+                             F.col("text").cast("binary").alias("text"))
+    given = plain.join(parted, F.col("doc_id") == F.col("_id"), "left").withColumn(
+        "_key", F.when(F.col("_id").isNotNull(), text_key).otherwise(F.lit(0).cast("long"))).drop("_id")
     row = ["doc_id", "_key"]
     kept = [name for name in given.columns if name not in ("text", "_key")]
     order = [name for name in documents.columns if name in kept or name.lower() == "text"]
