@@ -14,6 +14,7 @@ token states, with no normalisation.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -90,13 +91,14 @@ class ModelEncoder:
         self.load = load
         self.dim = dim
         self.batch_size = batch_size
+        self.name = uuid.uuid4().hex
 
     def vector(self, text: Column) -> Column:
-        load, dim, batch_size = self.load, self.dim, self.batch_size
+        load, name, dim, batch_size = self.load, self.name, self.dim, self.batch_size
 
         @pandas_udf("array<float>")
         def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            encode_batch, _ = _worker_model(load)
+            encode_batch, _ = _worker_model(name, load)
             for texts in batches:
                 out = [np.zeros(dim, dtype=np.float32)] * len(texts)
                 todo = [i for i, t in enumerate(texts) if isinstance(t, str) and t != ""]
@@ -110,14 +112,14 @@ class ModelEncoder:
         return encode(text)
 
 
-_MODELS: dict[int, tuple[Callable, int]] = {}
+_MODELS: dict[str, tuple[Callable, int]] = {}
 
 
-def _worker_model(load):
-    key = id(load)
-    if key not in _MODELS:
-        _MODELS[key] = load()
-    return _MODELS[key]
+def _worker_model(name: str, load: Callable) -> tuple[Callable, int]:
+    """The encoder's model, loaded by the first task of a Python worker that needs it."""
+    if name not in _MODELS:
+        _MODELS[name] = load()
+    return _MODELS[name]
 
 
 def masked_mean(states: np.ndarray, mask: np.ndarray) -> np.ndarray:

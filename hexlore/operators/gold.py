@@ -6,29 +6,22 @@ observation id, ingest time and sentence text), so reruns give the same text
 and vector. Busy cells are sorted in parallel sub-groups before their
 sub-narratives are concatenated.
 
-The vector reads only the first 512 tokens of the narrative. Every sentence
-has at least ``MIN_SENTENCE_TOKENS`` tokens from its fixed phrases and cell
-id, so those tokens always lie within the first ``PREFIX_SENTENCES``
-sentences; the encoder reads that prefix rather than tokenising a busy cell's
-whole narrative, and the result is identical.
+The vector reads only the first 512 tokens of the narrative. The encoder gets
+the first sentences that hold as many, whatever their length, rather than a
+busy cell's whole narrative; the result is identical.
 """
 
 from __future__ import annotations
 
-import math
 import re
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hexlore.functions import encoder as E
-from hexlore.functions.text import (CLASS_PHRASE, METADATA_PHRASE, NARRATIVE_SEPARATOR,
-                                    SECTOR_PHRASE, describe_row)
+from hexlore.functions.text import NARRATIVE_SEPARATOR, describe_row
 
-# Tokens every sentence holds: its three phrases plus the cell id (one token).
-MIN_SENTENCE_TOKENS = len(re.findall(r"\w+", f"{SECTOR_PHRASE} {CLASS_PHRASE} {METADATA_PHRASE}")) + 1
 SEPARATOR_TOKENS = len(re.findall(r"\w+", NARRATIVE_SEPARATOR))
-PREFIX_SENTENCES = 1 + math.ceil((E.MAX_TOKENS - MIN_SENTENCE_TOKENS) / (MIN_SENTENCE_TOKENS + SEPARATOR_TOKENS))
 
 GOLD_COLUMNS = ["h3_index", "sector_narrative", "vector_embedding"]
 
@@ -44,6 +37,14 @@ def with_sentences(silver: DataFrame, columns: list[str] | None = None) -> DataF
     return silver.withColumn("descriptive_text", describe_row(silver, columns))
 
 
+def _first_tokens(texts: Column) -> Column:
+    """The first of some texts, up to the one in which the encoder's last token lies."""
+    start = F.struct(F.array().cast("array<string>").alias("texts"), F.lit(0).alias("tokens"))
+    return F.aggregate(texts, start, lambda taken, text: F.when(taken["tokens"] < E.MAX_TOKENS, F.struct(
+        F.concat(taken["texts"], F.array(text)).alias("texts"),
+        (taken["tokens"] + F.size(E.all_tokens(text))).alias("tokens"))).otherwise(taken), lambda taken: taken["texts"])
+
+
 def narratives(sentences: DataFrame, vector: bool = True, encoder: E.ModelEncoder | None = None,
                text: str = "descriptive_text", salts: int = 8) -> DataFrame:
     """One row per cell: its full narrative and, with ``vector``, the narrative's vector.
@@ -62,13 +63,13 @@ def narratives(sentences: DataFrame, vector: bool = True, encoder: E.ModelEncode
     parts = parts.select("h3_index", F.struct(
         F.col("_salt").alias("salt"),
         F.array_join(texts, NARRATIVE_SEPARATOR).alias("text"),
-        F.slice(texts, 1, PREFIX_SENTENCES).alias("head")).alias("_part"))
+        _first_tokens(texts).alias("head")).alias("_part"))
     cells = parts.groupBy("h3_index").agg(F.array_sort(F.collect_list("_part")).alias("_parts"))
     out = cells.withColumn("sector_narrative", F.array_join(
         F.transform("_parts", lambda p: p["text"]), NARRATIVE_SEPARATOR))
     if vector:
         if encoder is None:
-            head = F.slice(F.flatten(F.transform("_parts", lambda p: p["head"])), 1, PREFIX_SENTENCES)
+            head = F.flatten(F.transform("_parts", lambda p: p["head"]))
             out = out.withColumn("vector_embedding", E.hashing_vector(F.array_join(head, NARRATIVE_SEPARATOR)))
         else:
             out = out.withColumn("vector_embedding", encoder.vector(F.col("sector_narrative")))

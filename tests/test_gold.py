@@ -107,3 +107,10 @@ def test_repeated_questions_share_hits(spark, small):
     for key, (cell, d) in want.items():
         assert got[key][0] == cell
         assert (d is None and got[key][1] is None) or abs(got[key][1] - d) < 1e-12
+
+
+def test_vectors_of_short_sentences_read_all_their_tokens(spark):
+    rows = spark.createDataFrame([("a", i, f"w{i}") for i in range(700)] + [("b", 1, "..."), ("b", 2, "word")], "h3_index string, obs_id int, words string")
+    from hexlore.operators.gold import narratives
+    kb = narratives(rows, text="words").select("vector_embedding", E.hashing_vector(F.col("sector_narrative")).alias("v")).collect()
+    assert len(kb) == 2 and all(r.vector_embedding == r.v for r in kb)
