@@ -45,9 +45,8 @@ def _first_tokens(texts: Column) -> Column:
         (taken["tokens"] + F.size(E.all_tokens(text))).alias("tokens"))).otherwise(taken), lambda taken: taken["texts"])
 
 
-def narratives(sentences: DataFrame, vector: bool = True, encoder: E.ModelEncoder | None = None,
-               text: str = "descriptive_text", salts: int = 8) -> DataFrame:
-    """One row per cell: its full narrative and, with ``vector``, the narrative's vector.
+def joined_sentences(sentences: DataFrame, text: str = "descriptive_text", salts: int = 8) -> DataFrame:
+    """One row per cell: its full narrative, and as ``head`` the part of it that the encoder reads.
 
     A cell's sentences are split over ``salts`` sub-groups by a hash of the
     sort key; each sub-group sorts and joins its share in its own task, and
@@ -65,15 +64,19 @@ def narratives(sentences: DataFrame, vector: bool = True, encoder: E.ModelEncode
         F.array_join(texts, NARRATIVE_SEPARATOR).alias("text"),
         _first_tokens(texts).alias("head")).alias("_part"))
     cells = parts.groupBy("h3_index").agg(F.array_sort(F.collect_list("_part")).alias("_parts"))
-    out = cells.withColumn("sector_narrative", F.array_join(
-        F.transform("_parts", lambda p: p["text"]), NARRATIVE_SEPARATOR))
+    return cells.select(
+        "h3_index", F.array_join(F.transform("_parts", lambda p: p["text"]), NARRATIVE_SEPARATOR).alias("sector_narrative"),
+        F.array_join(F.flatten(F.transform("_parts", lambda p: p["head"])), NARRATIVE_SEPARATOR).alias("head"))
+
+
+def narratives(sentences: DataFrame, vector: bool = True, encoder: E.ModelEncoder | None = None,
+               text: str = "descriptive_text", salts: int = 8) -> DataFrame:
+    """One row per cell: its full narrative and, with ``vector``, the narrative's vector."""
+    out = joined_sentences(sentences, text, salts)
     if vector:
-        if encoder is None:
-            head = F.flatten(F.transform("_parts", lambda p: p["head"]))
-            out = out.withColumn("vector_embedding", E.hashing_vector(F.array_join(head, NARRATIVE_SEPARATOR)))
-        else:
-            out = out.withColumn("vector_embedding", encoder.vector(F.col("sector_narrative")))
-    return out.drop("_parts")
+        read = E.hashing_vector(F.col("head")) if encoder is None else encoder.vector(F.col("sector_narrative"))
+        out = out.withColumn("vector_embedding", read)
+    return out.drop("head")
 
 
 def build_gold(silver: DataFrame, columns: list[str] | None = None,
