@@ -10,6 +10,8 @@ read back.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,6 +29,8 @@ from hexlore.operators import silver as S
 from hexlore.plans import tables as TB
 from hexlore.sources import feeds
 
+log = logging.getLogger("hexlore")
+
 OBS_COLUMNS = ["obs_id", "batch_id", "device_id", "captured_at", "ingested_at", "latitude", "longitude",
                "highway", "safety_score", "lighting", "surface", "scores", "tags", "note", "image_ref"]
 SURVEY_COLUMNS = ["point_id", "batch_id", "surveyed_at", "lat", "lon", "highway", "lighting", "noise_db",
@@ -387,6 +391,29 @@ def cell_text_search_by_area(spark, tables_dir):
     return C.nearest_chunks(asked, narrative_chunks(spark, tables_dir), cells)
 
 
+def answer_with_figures(spark, tables_dir):
+    """Answers each question that names an area with the safety and lighting of the streets it asks about."""
+    from hexlore.operators.figures import answers_with_figures
+    observations = TB.observations(spark, tables_dir)
+    return answers_with_figures(TB.questions(spark, tables_dir), S.assign_cells(TB.read(spark, tables_dir, "addresses")),
+                                observations, S.silver_rows(observations))
+
+
+def repair_points(spark, tables_dir):
+    """Repairs mistyped and swapped coordinates of both feeds and stores the repaired rows beside Silver.
+
+    Returns every row whose delivered point lies outside the city, repaired or not.
+    """
+    from hexlore.operators.repairs import repaired_points
+    feeds_by_name = {"observations": TB.observations(spark, tables_dir), "survey_points": TB.survey_points(spark, tables_dir)}
+    rows = SE.stored(repaired_points(feeds_by_name, TB.read(spark, tables_dir, "addresses")), "repaired_points")
+    S.write_table(rows.where("repair is not null"), "silver.repaired_points", SE.fresh_folder(spark, "silver", "repaired_points"), [])
+    for r in rows.groupBy("feed").agg(F.count("repair").alias("repaired"), F.count_if(F.col("repair").isNull()).alias("left")).collect():
+        log.info("%s: %d rows repaired, %d not", r.feed, r.repaired, r.left)
+    return rows.select("feed", F.coalesce("obs_id", "point_id").alias("id"), "batch_id", "repair",
+                       F.col("repaired_latitude").alias("latitude"), F.col("repaired_longitude").alias("longitude"), "h3_index")
+
+
 def answer_questions_daily(spark, tables_dir):
     """Runs the question service over all days not yet answered; see :mod:`hexlore.plans.daily`."""
     from hexlore.plans.daily import answer_by_day
