@@ -134,6 +134,13 @@ def cell_safety_summary(spark, tables_dir):
     return P.safety_summary(TB.silver(spark, tables_dir))
 
 
+def observer_adjusted_safety(spark, tables_dir):
+    """Safety per cell from the newest version of each observation, without the devices' own leanings."""
+    from hexlore.operators.leanings import adjusted_levels
+    read = TB.observations(spark, tables_dir).select("obs_id", "ingested_at", "device_id", "latitude", "longitude", "highway", "safety_score")
+    return adjusted_levels(S.silver_rows(P.latest_versions(read)).where("safety_score is not null and device_id is not null"))
+
+
 def feed_coverage_by_cell(spark, tables_dir):
     return P.feed_coverage(TB.silver(spark, tables_dir), TB.survey_silver(spark, tables_dir))
 
