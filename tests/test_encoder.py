@@ -1,6 +1,7 @@
 import hashlib
 
 import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import functions as F
 
@@ -94,3 +95,11 @@ def test_model_encoder_batching_changes_nothing(spark):
         assert np.allclose(r.a, r.b, atol=1e-6)
     assert rows[0].a == [0.0] * 8 and rows[1].a == [0.0] * 8
     assert any(x != 0 for x in rows[4].a)
+
+
+def test_repeated_tokens_are_hashed_once(monkeypatch):
+    hashed = []
+    monkeypatch.setattr(E, "md5", lambda token, **options: hashed.append(token) or hashlib.md5(token, **options))
+    found = E.token_hashes(pa.array(["tree", "été", "tree", "tree"]))
+    assert sorted(hashed) == sorted([b"tree", "été".encode()])
+    assert found.tolist() == [int(hashlib.md5(t.encode()).hexdigest()[:8], 16) for t in ("tree", "été", "tree", "tree")]
