@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from hexlore.functions import encoder as E
 from hexlore.functions.text import NARRATIVE_SEPARATOR
+from hexlore.operators import gold as G
 from hexlore.plans import jobs
 
 
@@ -114,3 +115,15 @@ def test_vectors_of_short_sentences_read_all_their_tokens(spark):
     from hexlore.operators.gold import narratives
     kb = narratives(rows, text="words").select("vector_embedding", E.hashing_vector(F.col("sector_narrative")).alias("v")).collect()
     assert len(kb) == 2 and all(r.vector_embedding == r.v for r in kb)
+
+
+def test_busy_cells_are_stored_in_parts(spark, tmp_path):
+    rows = spark.range(2500).select(F.lit("busy").alias("h3_index"), F.lit("path").alias("highway"), F.col("id").alias("obs_id"))
+    rows = rows.unionByName(spark.createDataFrame([("quiet", "path", 1)], rows.schema))
+    assert G.write_knowledge_base(G.gold_parts(rows), str(tmp_path / "kb"), rows)
+    stored = [r[0].split(NARRATIVE_SEPARATOR) for r in spark.read.parquet(str(tmp_path / "kb")).select("sector_narrative").where("sector_narrative is not null").collect()]
+    assert sorted(map(len, stored)) == [1, 2500 - 2 * G.PART_SENTENCES, G.PART_SENTENCES, G.PART_SENTENCES]
+    kb = G.read_knowledge_base(spark, str(tmp_path / "kb"))
+    assert _multisets(kb) == {r[0]: sorted(r[1]) for r in G.with_sentences(rows).groupBy("h3_index").agg(F.collect_list("descriptive_text")).collect()}
+    for r in kb.select("vector_embedding", E.hashing_vector(F.col("sector_narrative")).alias("v")).collect():
+        assert r.vector_embedding == r.v
