@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hexlore.operators import search as SR
@@ -110,3 +111,13 @@ def test_mean_pool_matches_numpy(spark, odd):
         r = got[None if label == -1 else label]
         assert r.states == len(g) and r.kept == int(mask.sum())
         assert np.allclose(r.pooled, want, atol=1e-5)
+
+
+def test_a_question_asked_at_several_times_is_compared_once(monkeypatch):
+    compared, distances = [], SR.distances
+    monkeypatch.setattr(SR, "distances", lambda q, s: compared.append((len(q), len(s))) or distances(q, s))
+    queries = SR.Side.of(pa.table({"key": [0, 1, 2, 3], "vector": [[1.0, 0.0], [0.0, 1.0], [1.0, 0.0], [1.0, 0.0]], "at": [1, 2, 2, 9]}))
+    stored = SR.Side.of(pa.table({"key": ["a", "b", "c"], "vector": [[1.0, 0.1], [1.0, 0.0], [0.0, 1.0]], "after": [0, 1, 1], "until": [5, 5, 2]}))
+    found = [row for table in SR._matches(queries, stored, 1) for row in table.select(["row", "key"]).to_pylist()]
+    assert compared == [(2, 3)]
+    assert {row["row"]: row["key"] for row in found} == {0: "a", 1: "c", 2: "b"}
