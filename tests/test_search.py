@@ -77,6 +77,26 @@ def test_all_pairs_and_zero_k(spark):
         SR.nearest(qdf, sdf, -1, qid="qid", qvec="qv", sid="sid", svec="sv")
 
 
+@pytest.mark.parametrize("size", [2, 100])
+def test_all_pairs_carry_the_ids_of_their_queries(spark, size):
+    queries = spark.createDataFrame([(7, [1.0, 0.0]), (7, [0.0, 1.0]), (None, [1.0, 0.0]), (3, None)], "qid bigint, qv array<double>")
+    stored = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 2.0]), ("b", [-1.0, 0.0])], "sid string, sv array<double>")
+    pairs = SR.all_distances(queries, stored, qid="qid", qvec="qv", sid="sid", svec="sv", block=size)
+    want = [(q, s, d) for q, row in ((7, (0.0, 1.0, 2.0)), (7, (1.0, 0.0, 1.0)), (None, (0.0, 1.0, 2.0)), (3, (None,) * 3)) for s, d in zip("abb", row, strict=True)]
+    assert sorted(map(str, map(tuple, pairs.collect()))) == sorted(map(str, want))
+    assert "Join" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_all_pairs_are_passed_on_slice_by_slice(monkeypatch):
+    compared, distances = [], SR.distances
+    monkeypatch.setattr(SR, "SLICE", 2)
+    monkeypatch.setattr(SR, "distances", lambda q, s: compared.append(len(q)) or distances(q, s))
+    side = pa.table({"key": list(range(6)), "vector": [[1.0, float(i)] for i in range(6)]})
+    pairs = SR._nearest_in(side, None)(iter(side.to_batches()))
+    assert next(pairs).num_rows == 4 and compared == [2]
+    assert sum(batch.num_rows for batch in pairs) == 32
+
+
 def test_unequal_lengths_fail(spark):
     qdf = spark.createDataFrame([(1, [1.0, 0.0])], "qid bigint, qv array<double>")
     sdf = spark.createDataFrame([("a", [1.0, 0.0, 1.0])], "sid string, sv array<double>")
