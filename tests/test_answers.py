@@ -108,3 +108,9 @@ def test_coordinates_typed_as_text(spark, odd):
         la, lo = number(lat), number(lon)
         want.append((point, la, lo, la is not None and lo is not None and abs(la) <= 90 and abs(lo) <= 180))
     assert sorted(map(tuple, jobs.resolve_coordinates(spark, odd).collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_hits_are_counted_without_joining_narratives(spark, small):
+    found = jobs.search_hits_by_cell(spark, small)
+    assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(r.first_hits for r in found.collect()) == spark.read.parquet(f"{small}/questions.parquet").count()
