@@ -114,3 +114,7 @@ def test_hits_are_counted_without_joining_narratives(spark, small):
     found = jobs.search_hits_by_cell(spark, small)
     assert "LeftSemi" not in found._jdf.queryExecution().optimizedPlan().toString()
     assert sum(r.first_hits for r in found.collect()) == spark.read.parquet(f"{small}/questions.parquet").count()
+
+
+def test_lineage_is_traced_without_joining_narratives(spark, small):
+    assert "LeftSemi" not in jobs.trace_lineage(spark, small)._jdf.queryExecution().optimizedPlan().toString()
