@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from hexlore.operators.addresses import nearest_addresses
+from hexlore.operators.addresses import nearest_addresses, questions_naming
 from hexlore.plans import jobs
 
 RADIUS = 6371008.8
@@ -80,3 +80,13 @@ def test_area_report_matches_plain_sums(spark, data_dir, tables):
         want = (_mean(o.safety_score for o in rows), _mean(lit), _mean(s.noise_db for s in heard if s.h3_index in cells))
         for value, expected in zip((r.avg_safety, r.unlit_share, r.avg_noise_db), want, strict=True):
             assert value == expected if expected is None else value == pytest.approx(expected)
+
+
+def test_questions_are_split_into_tokens_once(spark, capsys):
+    # Made-up questions and area names.
+    questions = spark.createDataFrame([(1, "How lit is the Old Town, by the OLD town hall?"), (2, "Is the hall old?"), (3, None), (4, "old")], "query_id long, query_text string")
+    found = questions_naming(questions, spark.createDataFrame([("old town",), ("hall",), ("the old town hall",)], "area string"))
+    capsys.readouterr()
+    found.explain("simple")
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    assert sorted((r.query_id, r.area) for r in found.collect()) == [(1, "hall"), (1, "old town"), (1, "the old town hall"), (2, "hall")]
