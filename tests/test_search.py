@@ -1,8 +1,11 @@
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from hexlore.operators import search as SR
+from hexlore.plans import jobs
 
 
 def brute(qs, ss, k):
@@ -141,3 +144,19 @@ def test_a_question_asked_at_several_times_is_compared_once(monkeypatch):
     found = [row for table in SR._matches(queries, stored, 1) for row in table.select(["row", "key"]).to_pylist()]
     assert compared == [(2, 3)]
     assert {row["row"]: row["key"] for row in found} == {0: "a", 1: "c", 2: "b"}
+
+
+def test_narratives_are_joined_and_written_row_by_row(spark, tmp_path, capsys):
+    # Made-up cells with long narratives, which all questions hit.
+    cells = spark.range(40).select(F.format_string("cell %02d", "id").alias("h3_index"), F.lit(0).alias("part"), F.repeat(F.concat(F.lit("path "), F.col("id").cast("string"), F.lit(" ")), 30_000).alias("sector_narrative"),
+                                   F.transform(F.sequence(F.lit(1), F.lit(384)), lambda i: (i % (F.col("id") + 2)).cast("float")).alias("vector_embedding"))
+    questions = spark.createDataFrame([(i, f"path {i}") for i in range(5)], "query_id long, query_text string")
+    hits = jobs._search(spark, cells, questions, 40)
+    capsys.readouterr()
+    hits.explain("simple")
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+    assert "SortMergeJoin" in joins[0]
+    hits.coalesce(1).write.option("parquet.block.size", 1 << 20).parquet(str(tmp_path / "hits"))
+    (file,) = (tmp_path / "hits").glob("*.parquet")
+    stored = pq.ParquetFile(file).metadata
+    assert stored.num_rows == 200 and stored.num_row_groups > 20
