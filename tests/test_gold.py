@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from hexlore.functions import encoder as E
@@ -127,3 +128,22 @@ def test_busy_cells_are_stored_in_parts(spark, tmp_path):
     assert _multisets(kb) == {r[0]: sorted(r[1]) for r in G.with_sentences(rows).groupBy("h3_index").agg(F.collect_list("descriptive_text")).collect()}
     for r in kb.select("vector_embedding", E.hashing_vector(F.col("sector_narrative")).alias("v")).collect():
         assert r.vector_embedding == r.v
+
+
+def test_parts_are_joined_in_order_in_batches_of_one_cell(spark):
+    parts = spark.createDataFrame([("a", 1, "two", None), ("a", None, None, [1.0, 2.0]), ("b", 0, "only", None), ("a", 10, "four", None), ("a", 2, "three", None),
+                                   ("a", 0, "one", None), ("b", None, None, [3.0, None])], "h3_index string, part int, sector_narrative string, vector_embedding array<float>")
+    want = {"a": (NARRATIVE_SEPARATOR.join(["one", "two", "three", "four"]), [1.0, 2.0]), "b": ("only", [3.0, None])}
+    assert {r[0]: (r[1], r[2]) for r in G.whole_cells(parts).collect()} == want
+    assert [batch.num_rows for batch in G._join_parts(parts.toArrow().to_batches())] == [1, 1]
+    assert G.whole_cells(parts.drop("vector_embedding")).columns == ["h3_index", "sector_narrative"]
+
+
+def test_stored_narratives_have_neither_dictionary_nor_statistics(spark, tmp_path):
+    """A Parquet writer holds further copies of a text for both, which a narrative of a busy cell has no room for."""
+    parts = spark.createDataFrame([("a", 0, "one", [1.0])], "h3_index string, part int, sector_narrative string, vector_embedding array<float>")
+    G.whole_cells(parts).write.parquet(str(tmp_path / "kb"))
+    file, = (tmp_path / "kb").glob("*.parquet")
+    column = pq.ParquetFile(file).metadata.row_group(0).column(1)
+    assert column.path_in_schema == "sector_narrative" and column.compression == "ZSTD"
+    assert not column.has_dictionary_page and column.statistics is None
