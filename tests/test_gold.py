@@ -147,3 +147,13 @@ def test_stored_narratives_have_neither_dictionary_nor_statistics(spark, tmp_pat
     column = pq.ParquetFile(file).metadata.row_group(0).column(1)
     assert column.path_in_schema == "sector_narrative" and column.compression == "ZSTD"
     assert not column.has_dictionary_page and column.statistics is None
+
+
+def test_an_exported_busy_cell_comes_back_as_one_narrative_for_long_texts(spark, tmp_path):
+    rows = spark.range(2100).selectExpr("id as obs_id", "timestamp'2026-03-01' as captured_at", "40.0D as latitude", "8.3D as longitude", "'path' as highway")
+    rows.write.parquet(str(tmp_path / "observations.parquet"))
+    jobs.export_knowledge_base(spark, str(tmp_path)).write.parquet(str(tmp_path / "copy"))
+    (cell, sentences), = _multisets(spark.read.parquet(str(tmp_path / "copy"))).items()
+    assert len(sentences) == len(set(sentences)) == 2100
+    columns = [pq.ParquetFile(f).metadata.row_group(0).column(1) for f in (tmp_path / "copy").glob("*.parquet") if pq.ParquetFile(f).metadata.num_rows]
+    assert [(c.has_dictionary_page, c.statistics) for c in columns] == [(False, None)]
